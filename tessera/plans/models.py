@@ -233,8 +233,9 @@ def random_feature_frame(panel: DataFrame, seeds=(1, 2), sizes=(2, 8, 32), shrin
     forecast x return, and each predictor's drop-one importance (fall in
     R-squared when the predictor is zeroed).  Groups are (security, seed).
     """
-    s = panel.sparkSession.createDataFrame([(int(x),) for x in seeds], "seed int")
-    p = panel.where(F.col("y").isNotNull()).crossJoin(F.broadcast(s))
+    # each row is repeated once per seed (a fixed, short parameter list)
+    p = panel.where(F.col("y").isNotNull()).withColumn(
+        "seed", F.explode(F.array(*[F.lit(int(x)) for x in seeds])))
     return p.groupBy("permno", "seed").applyInPandas(_rff_group(sizes, shrinkages, window, gamma), _RFF_SCHEMA)
 
 

@@ -75,17 +75,22 @@ def evolving_month_counts(spark: SparkSession, path: str) -> DataFrame:
                  F.count(F.when(F.col("spcl_trd_fl") == "Y", 1)).alias("n_special")))
 
 
-def publish_table(df: DataFrame, name: str, location_root: str | None = None) -> None:
+def publish_table(df: DataFrame, name: str, location_root: str | None = None) -> str:
     """Save ``df`` as the catalog table ``name`` (db.table), replacing any earlier version.
 
-    The database is created under the shared location unless it exists.
+    Each publication writes a fresh folder under the shared location and
+    points the catalog entry at it, so a reader never sees a half-replaced
+    table and a publication interrupted before the catalog update leaves the
+    previous version in place.  Returns the new data folder.
     """
     spark = df.sparkSession
-    db = name.split(".")[0] if "." in name else None
-    if db:
-        root = location_root or shared_dir(spark)
+    root = location_root or shared_dir(spark)
+    if "." in name:
+        db = name.split(".")[0]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{db}.db'")
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    path = new_output_dir(spark, name.replace(".", "-"))
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    return path
 
 
 def named_dataset_publish(spark: SparkSession, data_dir: str, name: str = "bonds.clean_trades") -> DataFrame:

@@ -175,8 +175,7 @@ def standing_quotes(quotes: DataFrame, venues: list[int]) -> DataFrame:
     last = (q.groupBy("symbol", "day", "hr", "publisher_id")
             .agg(F.max_by(quote, F.struct("ts_event", "sequence")).alias("_q")))
     hours = q.select("symbol", "day", "hr").distinct()
-    grid = hours.crossJoin(F.broadcast(quotes.sparkSession.createDataFrame(
-        [(v,) for v in venues], "publisher_id int")))
+    grid = hours.withColumn("publisher_id", F.explode(F.array(*[F.lit(v) for v in venues])))
     cw = Window.partitionBy("symbol", "day", "publisher_id").orderBy("hr").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = (grid.join(last, ["symbol", "day", "hr", "publisher_id"], "left")
@@ -345,8 +344,8 @@ def book_depth_frame(quotes: DataFrame, width_seconds: int = 60, levels: int = 5
     last = (q.groupBy("symbol", "day", "interval_end", "publisher_id")
             .agg(F.max_by(F.struct("bid_px", "bid_sz", "ask_px", "ask_sz"),
                           F.struct("ts_event", "sequence")).alias("_q")))
-    grid = q.select("symbol", "day", "interval_end").distinct().crossJoin(
-        F.broadcast(quotes.sparkSession.createDataFrame([(v,) for v in venues], "publisher_id int")))
+    grid = q.select("symbol", "day", "interval_end").distinct().withColumn(
+        "publisher_id", F.explode(F.array(*[F.lit(v) for v in venues])))
     cw = Window.partitionBy("symbol", "day", "publisher_id").orderBy("interval_end").rowsBetween(
         Window.unboundedPreceding, 0)
     st = (grid.join(last, ["symbol", "day", "interval_end", "publisher_id"], "left")
