@@ -7,7 +7,7 @@ array, so everything stays inside the JVM without a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Coupon frequencies accepted as given; anything else is treated as semiannual.
@@ -76,3 +76,54 @@ def year_fraction(start: Column, end: Column, day_count: Column, period_days: Co
             .when(day_count == "ACT/365", act / 365.0)
             .when(day_count == "ACT/ACT", F.try_divide(act, period_days * freq))
             .otherwise(thirty))
+
+
+def coupon_count_after(maturity: Column, freq: Column, after: Column) -> Column:
+    """Number of coupon dates strictly after ``after`` and up to maturity, without building arrays.
+
+    The dates step back from maturity by 12/f months, so the count is one
+    more than the largest k with add_months(maturity, -k*12/f) > after; that
+    k lies within two of months_between / step, and the candidates are
+    checked exactly.
+    """
+    step = (F.lit(12) / freq).cast("int")
+    k0 = F.floor(F.months_between(maturity, after) / step).cast("int")
+
+    def later(k):
+        return F.add_months(maturity, -(k * step)) > after
+
+    kstar = (F.when(later(k0 + 1), k0 + 1).when(later(k0), k0).when(later(k0 - 1), k0 - 1)
+             .when(later(k0 - 2), k0 - 2).otherwise(F.lit(0)))
+    return F.when(maturity > after, kstar + 1).otherwise(F.lit(0))
+
+
+def with_yield(df: DataFrame, price: str, coupon: str, freq: str, periods: str, out: str = "ytm",
+               lo: float = -0.5, hi: float = 2.0, iterations: int = 8, tol: float = 1e-6) -> DataFrame:
+    """Add the yield that reprices ``price``: Newton steps, verified, with bisection as fallback.
+
+    Newton starts from the usual approximate yield and is kept inside
+    [lo, hi]; the iteration is one ``aggregate`` over a short array, so the
+    expression stays small.  A row whose result does not bracket the root
+    within ``tol`` (P(y - tol) >= price >= P(y + tol)) is solved by bisection
+    instead.  Rows without a root in [lo, hi] get null.
+    """
+    p, c, f, n = F.col(price), F.col(coupon), F.col(freq), F.col(periods)
+    years = n / f
+    guess = F.try_divide(c + F.try_divide(F.lit(100.0) - p, years), (F.lit(100.0) + p) / 2.0)
+    h = 1e-7
+
+    def clamp(e):
+        return F.least(F.greatest(e, F.lit(lo)), F.lit(hi))
+
+    def step(y, _):
+        fy = annuity_price(y, c, f, n) - p
+        dfy = (annuity_price(y + h, c, f, n) - annuity_price(y - h, c, f, n)) / (2 * h)
+        return clamp(F.coalesce(y - F.try_divide(fy, dfy), y))
+
+    start = clamp(F.coalesce(guess, F.lit(0.05))).cast("double")
+    d = df.withColumn("_y", F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step))
+    y = F.col("_y")
+    exists = p.isNotNull() & c.isNotNull() & (n > 0) & (annuity_price(F.lit(lo), c, f, n) >= p) & (
+        annuity_price(F.lit(hi), c, f, n) <= p)
+    close = (annuity_price(y - tol, c, f, n) >= p) & (annuity_price(y + tol, c, f, n) <= p)
+    return d.withColumn(out, F.when(exists, F.when(close, y).otherwise(bisect_yield(p, c, f, n, lo, hi)))).drop("_y")

@@ -50,7 +50,7 @@ def norm_pdf(x: Column) -> Column:
 
 
 def norm_cdf_sql(x: str) -> str:
-    """The same approximation as a SQL expression (for reference queries)."""
+    """The same approximation as a SQL expression (for SQL statements of the same results)."""
     a = f"abs({x})"
     num = str(HART_NUMERATOR[0])
     for c in HART_NUMERATOR[1:]:

@@ -24,7 +24,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.bonds import bisect_yield, coupon_dates_after, coupon_frequency, year_fraction
+from ..functions.bonds import (coupon_count_after, coupon_dates_after, coupon_frequency, with_yield,
+                               year_fraction)
 from ..functions.columns import nan_to_null, parse_decimal_text
 from ..operators.joins import asof_join
 from ..session import new_output_dir
@@ -111,20 +112,43 @@ FROM bond_trades
 # --------------------------------------------------------------------------- #
 
 def one_per_report(raw: DataFrame) -> DataFrame:
-    """Collapse repeated deliveries: rows equal in msg_id are copies, keep one."""
-    return raw.dropDuplicates(["msg_id"])
+    """Collapse repeated deliveries: rows equal in msg_id are copies, keep one.
+
+    The reports are hash-partitioned by msg_id once; the de-duplication of
+    whole (identical) rows then runs as a hash aggregate inside each
+    partition, and the result stays partitioned by msg_id for the
+    cancellation join that follows.
+    """
+    return raw.repartition("msg_id").distinct()
+
+
+def correction_pointers(reports: DataFrame, eligible: DataFrame | None = None) -> DataFrame:
+    """Distinct ids that a cancel or correction report points at.
+
+    Read straight from the raw reports (a repeated delivery points at the
+    same id, so no de-duplication is needed), optionally only from reports of
+    eligible bonds; the distinct is pre-aggregated on every executor.
+    """
+    p = reports.where(F.col("trc_st").isin("C", "W") & F.col("orig_msg_id").isNotNull())
+    if eligible is not None:
+        p = p.join(eligible.select("bond_id").distinct(), "bond_id", "left_semi")
+    return p.select(F.col("orig_msg_id").alias("msg_id")).distinct()
 
 
-def mark_cancels_corrections(df: DataFrame, alive: Column, flag: str = "_rm_cc") -> DataFrame:
+def mark_cancels_corrections(df: DataFrame, alive: Column, flag: str = "_rm_cc",
+                             pointers: DataFrame | None = None) -> DataFrame:
     """Flag reports removed by cancellations and corrections.
 
     A report goes when its msg_id is the orig_msg_id of any live C or W
     report, and every live C report goes.  Applying the pointer rule to all
     reports at once follows chains: a corrected correction leaves the last W,
-    a cancelled correction leaves nothing.  One left join on msg_id.
+    a cancelled correction leaves nothing.  One left join on msg_id, with the
+    reports already partitioned by msg_id.
     """
-    ptr = (df.where(alive & F.col("trc_st").isin("C", "W") & F.col("orig_msg_id").isNotNull())
-           .select(F.col("orig_msg_id").alias("msg_id")).distinct().withColumn("_pointed", F.lit(True)))
+    if pointers is None:
+        pointers = (df.where(alive & F.col("trc_st").isin("C", "W") & F.col("orig_msg_id").isNotNull())
+                    .select(F.col("orig_msg_id").alias("msg_id")).distinct())
+    ptr = pointers.withColumn("_pointed", F.lit(True))
     out = df.join(ptr, "msg_id", "left")
     removed = alive & (F.coalesce(F.col("_pointed"), F.lit(False)) | (F.col("trc_st") == "C"))
     return out.withColumn(flag, removed).drop("_pointed")
@@ -137,7 +161,7 @@ def mark_reversals(df: DataFrame, alive: Column, flag: str = "_rm_rev") -> DataF
     msg_id removes the k-th T/W candidate by msg_id; every live R goes,
     matched or not.  Rows that cannot match are spread by their own msg_id
     so that null match fields never gather in one partition.  One exchange
-    serves both windows.
+    (on the match fields) serves both windows.
     """
     full = F.lit(True)
     for c in REVERSAL_MATCH_FIELDS:
@@ -145,16 +169,17 @@ def mark_reversals(df: DataFrame, alive: Column, flag: str = "_rm_rev") -> DataF
     full = full & ~F.isnan("rptd_pr")
     part = alive & F.col("trc_st").isin("T", "W", "R") & full
     is_r = F.col("trc_st") == "R"
-    d = df.withColumns({
-        "_k1": F.when(part, F.struct(*REVERSAL_MATCH_FIELDS)),
-        "_k2": F.when(~part, F.col("msg_id")),
-        "_isr": is_r,
-    }).repartition("_k1", "_k2")
+    d = df.withColumns({"_part": part, "_isr": is_r, "_live": alive})
+    d = d.withColumns({
+        "_k1": F.when(F.col("_part"), F.struct(*REVERSAL_MATCH_FIELDS)),
+        "_k2": F.when(~F.col("_part"), F.col("msg_id")),
+    })
     grp = Window.partitionBy("_k1", "_k2")
     rn = F.row_number().over(Window.partitionBy("_k1", "_k2", "_isr").orderBy("msg_id"))
     n_r = F.sum(F.when(F.col("_isr"), 1).otherwise(0)).over(grp)
-    removed = (alive & is_r) | (part & ~F.col("_isr") & (rn <= n_r))
-    return d.withColumn(flag, removed).drop("_k1", "_k2", "_isr")
+    d = d.withColumns({"_rn": rn, "_nr": n_r})
+    removed = (F.col("_live") & F.col("_isr")) | (F.col("_part") & ~F.col("_isr") & (F.col("_rn") <= F.col("_nr")))
+    return d.withColumn(flag, removed).drop("_k1", "_k2", "_isr", "_part", "_live", "_rn", "_nr")
 
 
 def mark_interdealer_buys(df: DataFrame, alive: Column, flag: str = "_rm_id") -> DataFrame:
@@ -163,7 +188,7 @@ def mark_interdealer_buys(df: DataFrame, alive: Column, flag: str = "_rm_id") ->
 
 
 def remove_cancels_corrections_frame(trades: DataFrame) -> DataFrame:
-    d = mark_cancels_corrections(one_per_report(trades), F.lit(True))
+    d = mark_cancels_corrections(one_per_report(trades), F.lit(True), pointers=correction_pointers(trades))
     return d.where(~F.col("_rm_cc")).drop("_rm_cc")
 
 
@@ -232,6 +257,9 @@ SELECT DISTINCT ON (msg_id) msg_id, bond_id, trc_st, rpt_side_cd, cntra_mp_id
 FROM bond_trades WHERE NOT (cntra_mp_id = 'D' AND rpt_side_cd = 'B')
 """
 
+# Report fields the cleaning rules and the cleaned output use (copies agree on all of them).
+CLEANING_INPUT_COLUMNS = ("msg_id", "orig_msg_id", "bond_id", "cusip", "trd_exctn_dt", "trd_exctn_tm", "trc_st",
+                          "rptd_pr", "entrd_vol_qt", "rpt_side_cd", "cntra_mp_id")
 CLEAN_COLUMNS = ("msg_id", "bond_id", "cusip", "trd_exctn_dt", "exctn_time", "trc_st", "price", "volume",
                  "rpt_side_cd", "cntra_mp_id", "year", "month")
 
@@ -243,10 +271,10 @@ def tag_trade_reports(raw: DataFrame, universe: DataFrame) -> DataFrame:
     inter-dealer buy side.  The universe is a per-bond dimension; the join is
     planned as a broadcast when adaptive execution measures it small.
     """
-    d = one_per_report(raw)
+    d = one_per_report(raw.select(*CLEANING_INPUT_COLUMNS))
     elig = universe.select("bond_id").distinct().withColumn("_elig", F.lit(True))
     d = d.join(elig, "bond_id", "left").withColumn("_elig", F.coalesce("_elig", F.lit(False)))
-    d = mark_cancels_corrections(d, F.col("_elig"))
+    d = mark_cancels_corrections(d, F.col("_elig"), pointers=correction_pointers(raw, universe))
     alive = F.col("_elig") & ~F.col("_rm_cc")
     d = mark_reversals(d, alive)
     alive = alive & ~F.col("_rm_rev")
@@ -388,9 +416,10 @@ def bond_yield_frame(panel: DataFrame, universe: DataFrame) -> DataFrame:
     j = panel.join(universe.select("bond_id", "maturity", "coupon", "interest_frequency"), "bond_id")
     j = j.where(F.col("maturity") > F.col("trd_exctn_dt"))
     f = coupon_frequency(F.col("interest_frequency"))
-    j = j.withColumns({"_f": f, "_n": F.size(coupon_dates_after(F.col("maturity"), f, F.col("trd_exctn_dt")))})
-    return j.select("bond_id", "trd_exctn_dt", "vwap", F.col("_n").cast("int").alias("periods"),
-                    bisect_yield(F.col("vwap"), F.col("coupon"), F.col("_f"), F.col("_n")).alias("ytm"))
+    j = j.select("bond_id", "trd_exctn_dt", "vwap", "coupon", f.alias("_f"),
+                 coupon_count_after(F.col("maturity"), f, F.col("trd_exctn_dt")).cast("int").alias("periods"))
+    return with_yield(j, "vwap", "coupon", "_f", "periods").select(
+        "bond_id", "trd_exctn_dt", "vwap", "periods", "ytm")
 
 
 def _clean_and_panel(spark: SparkSession, data_dir: str):
@@ -547,9 +576,8 @@ def bond_monthly_returns_frame(panel: DataFrame, universe: DataFrame, issues: Da
                  F.when(F.col("coupon_type") == "Z", F.lit(0.0)).otherwise(F.col("coupon")).alias("cpn"),
                  coupon_frequency(F.col("interest_frequency")).alias("f")))
     me = me.join(u, "bond_id").where(F.col("day") < F.col("maturity"))
-    dates = coupon_dates_after(F.col("maturity"), F.col("f"), F.col("day"))
     step = (F.lit(12) / F.col("f")).cast("int")
-    n = F.size(dates)
+    n = coupon_count_after(F.col("maturity"), F.col("f"), F.col("day"))
     nxt = F.add_months("maturity", -(n - 1) * step)
     prev = F.greatest(F.add_months("maturity", -n * step), F.col("offering_date"))
     accr = year_fraction(prev, F.col("day"), F.col("day_count"), F.datediff(nxt, prev), F.col("f"))
@@ -559,8 +587,8 @@ def bond_monthly_returns_frame(panel: DataFrame, universe: DataFrame, issues: Da
     me = me.withColumns({"_pday": F.when(adjacent, F.lag("day").over(w)),
                          "_pval": F.when(adjacent, F.lag("price").over(w) + F.lag("accrued").over(w))})
     # coupons paid in (previous month-end day, this one]: difference of remaining coupon counts
-    left_before = F.size(coupon_dates_after(F.col("maturity"), F.col("f"), F.col("_pday")))
-    left_now = F.size(coupon_dates_after(F.col("maturity"), F.col("f"), F.col("day")))
+    left_before = coupon_count_after(F.col("maturity"), F.col("f"), F.col("_pday"))
+    left_now = coupon_count_after(F.col("maturity"), F.col("f"), F.col("day"))
     me = me.withColumn("coupon_paid", F.when(F.col("_pday").isNotNull(),
                                              (left_before - left_now) * F.col("cpn") / F.col("f")))
     ret = F.try_divide(F.col("price") + F.col("accrued") + F.col("coupon_paid"), F.col("_pval")) - 1.0

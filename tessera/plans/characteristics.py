@@ -17,7 +17,7 @@ from ..functions.columns import compound, month_index, month_start
 from ..operators.aggregates import clip, group_percentiles, weighted_mean_expr
 from ..sources.tables import read_table
 from .equity import (MONTHLY_CTE, SCREEN_CTE, book_equity_frame, book_to_market_frame,
-                     firm_market_equity_frame, monthly_stock_file, monthly_stock_file_frame,
+                     firm_market_equity_frame, monthly_file_table, monthly_stock_file, monthly_stock_file_frame,
                      screen_universe, screen_universe_frame, with_prior_month)
 
 # Distribution codes of ordinary quarterly and extra cash dividends.
@@ -288,9 +288,8 @@ def long_short_frame(screen: DataFrame, bm: DataFrame) -> DataFrame:
 
 def long_short_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tercile legs and spreads for size, momentum and book-to-market."""
-    daily, events, fund, links = [read_table(spark, data_dir, n) for n in
-                                  ("stock_daily", "stock_events", "fundamentals", "ccm_links")]
-    screen = screen_universe_frame(monthly_stock_file_frame(daily, events))
+    fund, links = read_table(spark, data_dir, "fundamentals"), read_table(spark, data_dir, "ccm_links")
+    screen = screen_universe_frame(monthly_file_table(spark, data_dir))
     fme = firm_market_equity_frame(screen)
     bm = book_to_market_frame(fme, book_equity_frame(fund), links)
     return long_short_frame(screen, bm)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import compound, month_index, month_start
 from ..operators.aggregates import weighted_mean_expr
+from ..sources.store import materialize
 from ..sources.tables import read_table
 
 # Share codes of common stock, and the three main exchanges.
@@ -80,6 +81,18 @@ def monthly_stock_file_frame(daily: DataFrame, events: DataFrame) -> DataFrame:
                     "ret", "retx", "prc", "shrout", "me")
 
 
+def monthly_file_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly security file, written once to the shared folder and read back.
+
+    Jobs that feed the monthly file into several branches (market weights,
+    firm equity, breakpoints, portfolio returns) read this small table
+    instead of re-aggregating the daily panel in every branch; the write
+    also cuts the lineage back to the daily data.
+    """
+    daily, events = _inputs(spark, data_dir, "stock_daily", "stock_events")
+    return materialize(monthly_stock_file_frame(daily, events), "monthly-stock-file")
+
+
 def monthly_stock_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly security file: month-end attributes, compounded returns, delisting returns, positive prices."""
     daily, events = _inputs(spark, data_dir, "stock_daily", "stock_events")
@@ -319,9 +332,8 @@ def book_to_market_frame(fme: DataFrame, be: DataFrame, links: DataFrame) -> Dat
 
 def book_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book-to-market at each June through valid company-security links."""
-    daily, events, fund, links = _inputs(spark, data_dir, "stock_daily", "stock_events",
-                                         "fundamentals", "ccm_links")
-    fme = firm_market_equity_frame(screen_universe_frame(monthly_stock_file_frame(daily, events)))
+    fund, links = _inputs(spark, data_dir, "fundamentals", "ccm_links")
+    fme = firm_market_equity_frame(screen_universe_frame(monthly_file_table(spark, data_dir)))
     return book_to_market_frame(fme, book_equity_frame(fund), links)
 
 
@@ -368,9 +380,8 @@ def nyse_breakpoints_frame(fme: DataFrame, bm: DataFrame, screen: DataFrame) ->
 
 
 def _bm_chain(spark: SparkSession, data_dir: str):
-    daily, events, fund, links = _inputs(spark, data_dir, "stock_daily", "stock_events",
-                                         "fundamentals", "ccm_links")
-    screen = screen_universe_frame(monthly_stock_file_frame(daily, events))
+    fund, links = _inputs(spark, data_dir, "fundamentals", "ccm_links")
+    screen = screen_universe_frame(monthly_file_table(spark, data_dir))
     fme = firm_market_equity_frame(screen)
     be = book_equity_frame(fund)
     bm = book_to_market_frame(fme, be, links)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import month_index, month_start
 from ..operators.joins import asof_join
 from ..sources.tables import read_table
-from .equity import MONTHLY_CTE, SCREEN_CTE, monthly_stock_file_frame, screen_universe_frame
+from ..sources.store import materialize
+from .equity import MONTHLY_CTE, SCREEN_CTE, monthly_file_table, monthly_stock_file_frame, screen_universe_frame
 
 ORDINARY_QUARTERLY = 1232
 SPECIAL_CASH = 1272
@@ -317,6 +318,6 @@ def hazard_scores_frame(panel: DataFrame, cutoff: _dt.date, covariates=("x_mom",
 def hazard_scores(spark: SparkSession, data_dir: str, cutoff: _dt.date = _dt.date(2022, 1, 1)) -> DataFrame:
     """Proportional-hazards scores of dividend increases for months from ``cutoff`` on."""
     daily, events = read_table(spark, data_dir, "stock_daily"), read_table(spark, data_dir, "stock_events")
-    monthly = monthly_stock_file_frame(daily, events)
-    panel = hazard_panel(monthly, distribution_events_frame(daily, events), events)
+    panel = materialize(hazard_panel(monthly_file_table(spark, data_dir), distribution_events_frame(daily, events),
+                                     events), "hazard-panel")
     return hazard_scores_frame(panel, cutoff)

@@ -19,19 +19,17 @@ from ..operators.regression import grouped_ols
 from ..sources.tables import read_table
 from .characteristics import DY_CTE, forward_returns_frame, trailing_dividend_yield_frame
 from .equity import (SIZE_VALUE_PORTFOLIOS, book_equity_frame, book_to_market_frame,
-                     firm_market_equity_frame, market_index_frame, monthly_stock_file_frame,
+                     firm_market_equity_frame, market_index_frame, monthly_file_table,
                      screen_universe_frame, size_value_portfolios_frame, smb_hml_frame)
 
 
 def _monthly_inputs(spark: SparkSession, data_dir: str):
-    daily, events = read_table(spark, data_dir, "stock_daily"), read_table(spark, data_dir, "stock_events")
-    return monthly_stock_file_frame(daily, events), events
+    return monthly_file_table(spark, data_dir), read_table(spark, data_dir, "stock_events")
 
 
 def _factor_inputs(spark: SparkSession, data_dir: str):
-    daily, events, fund, links = [read_table(spark, data_dir, n) for n in
-                                  ("stock_daily", "stock_events", "fundamentals", "ccm_links")]
-    screen = screen_universe_frame(monthly_stock_file_frame(daily, events))
+    fund, links = read_table(spark, data_dir, "fundamentals"), read_table(spark, data_dir, "ccm_links")
+    screen = screen_universe_frame(monthly_file_table(spark, data_dir))
     fme = firm_market_equity_frame(screen)
     bm = book_to_market_frame(fme, book_equity_frame(fund), links)
     return screen, fme, bm

@@ -22,12 +22,12 @@ from pyspark.sql import types as T
 from ..functions.columns import month_index
 from ..sources.tables import read_table
 from .characteristics import trailing_dividend_yield_frame
-from .equity import monthly_stock_file_frame, screen_universe_frame
+from .equity import monthly_file_table, screen_universe_frame
 
 
 def _monthly(spark: SparkSession, data_dir: str):
     daily, events = read_table(spark, data_dir, "stock_daily"), read_table(spark, data_dir, "stock_events")
-    return daily, events, monthly_stock_file_frame(daily, events)
+    return daily, events, monthly_file_table(spark, data_dir)
 
 
 # --------------------------------------------------------------------------- #

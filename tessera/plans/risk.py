@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.tables import read_table
-from .equity import MARKET_CTE, SCREEN_CTE, market_index_frame, monthly_stock_file_frame, screen_universe_frame
+from .equity import (MARKET_CTE, SCREEN_CTE, market_index_frame, monthly_file_table, monthly_stock_file_frame,
+                     screen_universe_frame)
 
 # 95% one-sided standard normal quantile.
 Z_95 = 1.6448536269514722
@@ -48,8 +49,7 @@ def performance_summary_frame(screen: DataFrame, market: DataFrame) -> DataFrame
 
 def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-security performance ratios of monthly returns against the value-weighted market."""
-    daily, events = read_table(spark, data_dir, "stock_daily"), read_table(spark, data_dir, "stock_events")
-    screen = screen_universe_frame(monthly_stock_file_frame(daily, events))
+    screen = screen_universe_frame(monthly_file_table(spark, data_dir))
     return performance_summary_frame(screen, market_index_frame(screen))
 
 

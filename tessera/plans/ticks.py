@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ..functions.columns import floor_timestamp, sector_key, utc_date
 from ..operators.joins import asof_join
 from ..session import new_output_dir
-from ..sources.store import read_csv, write_csv
+from ..sources.store import materialize, read_csv, write_csv
 from ..sources.tables import read_table
 
 MAX_SEQUENCE = 9_223_372_036_854_775_807
@@ -303,9 +303,14 @@ def classify_trades_frame(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def classify_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quote-midpoint and tick-test trade signs."""
+    """Quote-midpoint and tick-test trade signs.
+
+    Trades and quotes are each de-duplicated once and written to the shared
+    folder, because the as-of join and the consolidated quote both read them
+    in more than one branch.
+    """
     t = _ticks(spark, data_dir)
-    return classify_trades_frame(trades_of(t), quotes_of(t))
+    return classify_trades_frame(materialize(trades_of(t), "trades"), materialize(quotes_of(t), "quotes"))
 
 
 CLASSIFY_TRADES_SQL = f"""WITH {BBO_CTE},
