@@ -325,6 +325,31 @@ def run_bond_cleaning(spark: SparkSession, raw_path: str, issues_path: str, out_
     return {"failed_casts": failures.collect()[0].asDict(), "removed": removed}
 
 
+def cleaning_report_frame(raw: DataFrame, issues: DataFrame) -> DataFrame:
+    """(item, n_rows): reports read, repeated deliveries, rows removed by each rule, rows kept,
+    and values per column that failed to convert.
+
+    Every figure is an aggregate over the same tagged reports or the raw
+    reports, stacked into one small table; nothing is collected.
+    """
+    tagged = tag_trade_reports(raw, bond_universe_frame(issues))
+    rules = tagged.groupBy(F.coalesce("removed_by", F.lit("kept")).alias("item")).agg(
+        F.count(F.lit(1)).alias("n_rows"))
+    n_raw = raw.agg(F.count(F.lit(1)).alias("n")).select(F.lit("raw_reports").alias("item"), F.col("n").alias("n_rows"))
+    n_dup = raw.agg((F.count(F.lit(1)) - F.countDistinct("msg_id")).alias("n")).select(
+        F.lit("duplicate_delivery").alias("item"), F.col("n").alias("n_rows"))
+    _, failures = enforce_trade_types(raw)
+    casts = failures.select(F.explode(F.array(*[
+        F.struct(F.lit(f"failed_cast_{c}").alias("item"), F.col(c).alias("n_rows")) for c in failures.columns
+    ])).alias("_r")).select("_r.*")
+    return n_raw.unionByName(n_dup).unionByName(rules).unionByName(casts)
+
+
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit table of the bond-trade cleaning: counts per rule and failed conversions."""
+    return cleaning_report_frame(read_table(spark, data_dir, "bond_trades"), read_table(spark, data_dir, "bond_issues"))
+
+
 def bond_trade_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned bond trades, written to a month-partitioned store and read back."""
     out = new_output_dir(spark, "clean-trades")

@@ -134,3 +134,16 @@ def test_valuation_and_monthly_returns_are_sane(spark, data_root):
     m = bonds.bond_monthly_returns(spark, d).toPandas()
     assert len(m) > 0 and m.ret.notna().any()
     assert not m.duplicated(["bond_id", "month"]).any()
+
+
+def test_cleaning_report_matches_job_counts(spark, small, tmp_path):
+    rep = {r.item: r.n_rows for r in bonds.cleaning_report(spark, small).collect()}
+    stats = bonds.run_bond_cleaning(spark, f"{small}/bond_trades.parquet", f"{small}/bond_issues.parquet",
+                                    str(tmp_path / "c"))
+    for rule, n in stats["removed"].items():
+        assert rep[rule] == n
+    assert rep["failed_cast_entrd_vol_qt"] == stats["failed_casts"]["entrd_vol_qt"]
+    kept = spark.read.parquet(str(tmp_path / "c")).count()
+    assert rep["kept"] == kept
+    assert rep["raw_reports"] == rep["duplicate_delivery"] + sum(
+        v for k, v in rep.items() if k in ("kept", "ineligible", "cancel_correction", "reversal", "interdealer"))
