@@ -12,7 +12,7 @@ them, so the same code yields both the surviving trades and a count of rows
 removed by each rule.
 
 Analytics: the daily bond panel (VWAP, last price, volume, ratings as of each
-day), yields solved by bisection in Spark expressions, cash-flow schedules,
+day), yields solved in Spark expressions (Newton with a bisection fallback), cash-flow schedules,
 present values, valuation measures under each day-count convention and
 monthly total returns.
 """
