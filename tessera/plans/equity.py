@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import compound, month_index, month_start
+from ..functions.columns import compound, month_start
 from ..operators.aggregates import weighted_mean_expr
 from ..sources.store import materialize
 from ..sources.tables import read_table

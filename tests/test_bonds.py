@@ -1,11 +1,10 @@
 import datetime as dt
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import bonds
-from tessera.functions.bonds import annuity_price, bisect_yield
+from tessera.functions.bonds import bisect_yield
 from tessera.sources.tables import SCHEMAS
 from compare import assert_same
 

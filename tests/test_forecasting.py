@@ -3,8 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import forecasting as fc
-from tessera.plans.equity import (market_index_frame, monthly_stock_file_frame, screen_universe_frame,
-                                  size_value_portfolios_frame, smb_hml_frame)
+from tessera.plans.equity import (market_index_frame, monthly_stock_file_frame, size_value_portfolios_frame,
+                                  smb_hml_frame)
 from tessera.plans.characteristics import forward_returns_frame, trailing_dividend_yield_frame
 from tessera.sources.tables import read_table
 from compare import assert_same

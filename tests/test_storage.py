@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import storage as st
 from tessera.sources import store

@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming import ticks as st

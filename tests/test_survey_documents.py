@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from tessera.plans import documents, survey
 from tessera.sources.fixed_width import read_numbered_lines
