@@ -33,8 +33,12 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """Replayed rows removed (rows equal in sequence are copies)."""
-    return ticks.dropDuplicates(["sequence"])
+    """Replayed rows removed (rows equal in sequence are copies).
+
+    Copies are whole identical rows, so this is a hash aggregate on the row
+    after one exchange on ``sequence``.
+    """
+    return ticks.repartition("sequence").distinct()
 
 
 def trades_of(ticks: DataFrame) -> DataFrame:
