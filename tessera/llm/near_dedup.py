@@ -5,9 +5,10 @@ A table key joins a short hash from one collection with one from a second, so
 256.  Pairs with similarity 0.8 share no table in fewer than one case in 1700,
 pairs with 0.9 in fewer than one in 200,000.
 
-Within a table, documents are compared with one member at a time until all
-that are not yet known to be connected have been compared, so that no link
-between groups is lost and no group is expanded into all of its pairs.
+Within a table, all are compared with one member first, and then with those
+that did not join the table's largest component, a few at a time, until no two
+are left that are neither compared nor connected.  So no link between groups
+is lost, and no group is expanded into all of its pairs.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from .words import mix, shingle_hashes, word_hashes
 
 #: Short hashes in each of the two collections, and minima in a short hash.
 HALVES, MINIMA = 8, 2
-#: In tables up to this size all unconnected pairs are compared at once, which is at most half as many for each member.
-SMALL_TABLE = 32
+#: Members of a table that are compared with all others in one round.
+AT_A_TIME = 32
 _FACTORS = mix(np.arange(1, 2 * HALVES * MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -81,59 +82,51 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable over ``links`` (a, b), for every node with a link.
 
     Alternates two steps that hang each node's neighbours under its smallest
-    one, until all links are stars; every round is written.
+    one, until every node hangs under one that hangs under none; every round
+    is written.
     """
-    both = lambda e: e.select("a", "b").union(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
     while True:
-        near = both(edges)
+        near = edges.union(edges.select("b", "a"))
         least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         larger = near.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        smallest = least.where("m < a").select("a", F.col("m").alias("b"))
-        down = larger.union(smallest).where("a <> b").distinct()
+        down = larger.union(least.where("m < a").select("a", F.col("m").alias("b"))).distinct()
         low = down.groupBy("a").agg(F.min("b").alias("m"))
-        joined = down.join(low, "a")
-        edges = materialize(joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(low.select("a", F.col("m").alias("b")))
-                            .where("a <> b").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state:
-            break
-        state = now
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
-
-
-def _links(keys: DataFrame, sizes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect everything connected within the tables ``keys`` (key, doc_id)."""
-    known, found = None, None
-    open_keys = keys.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail")
-    members = materialize(keys.join(open_keys, "key").select("key", "doc_id", "head"), "tables")
-    texts = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
-    pairs = members.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
-    members = members.where("doc_id <> head").select("key", "doc_id")
+        edges = materialize(down.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(low.select("a", F.col("m").alias("b")))
+                            .where("a <> b").distinct(), "stars")
+        hangs = edges.select(F.col("a").alias("node"), F.lit(1).alias("times")).union(edges.select("b", F.lit(1)).distinct())
+        if hangs.groupBy("node").count().where("count > 1").isEmpty():
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+
+
+def _components(keys: DataFrame, sizes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(node, component) of the documents linked with others that share a table of ``keys`` (key, doc_id) with them."""
+    heads = keys.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail").drop("tail")
+    members = materialize(keys.join(heads, "key").where("doc_id <> head"), "tables")
+    pairs = members.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
+    texts = materialize(texts.join(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"), "doc_id", "left_semi"), "candidates")
+    members, known, turn = members.select("key", "doc_id"), None, 0
     while True:
-        near = pairs.distinct()
         for side in ("a", "b"):
-            near = near.join(sizes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}")), side)
-        near = near.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent).select("a", "b")
-        new = materialize(_similar(near, texts, size, percent), "links")
-        found = new if found is None else found.union(new)
-        known = materialize(connected_components(found), "components")
+            pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}")), side)
+        near = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent).select("a", "b")
+        links = _similar(near, texts, size, percent)
+        known = connected_components(materialize(links if known is None else links.union(known), "links"))
         held = members.join(known, members["doc_id"] == known["node"], "left").select(
             "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        crowd = held.groupBy("component").agg(F.count_distinct("doc_id").alias("crowd"))
-        split = held.join(crowd, "component").groupBy("key").agg(
-            F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"),
-            F.min_by("doc_id", F.struct("crowd", F.xxhash64("doc_id"))).alias("head")).where("lo < hi")
-        held = materialize(held.join(split.select("key", "n", "head"), "key"), "open-tables")
+        parts = held.groupBy("key", "component").count().groupBy("key").agg(
+            F.max_by("component", F.struct("count", "component")).alias("main"), (F.sum("count") - F.max("count")).alias("outside")).where("outside > 0")
+        # members outside a table's main component take turns, so many at a time, in being compared with all others
+        turn += 1
+        draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
+        held = materialize(held.join(parts, "key").withColumn(
+            "leads", (F.col("component") != F.col("main")) & (draw * F.col("outside") < AT_A_TIME)), "open-tables")
         if held.isEmpty():
-            return found
-        few, many = held.where(F.col("n") <= SMALL_TABLE), held.where(F.col("n") > SMALL_TABLE)
-        other = few.select("key", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-        pairs = few.join(other, "key").where("doc_id < b and component <> component_b").select(F.col("doc_id").alias("a"), "b")
-        pairs = pairs.union(many.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")))
-        members = many.where("doc_id <> head").select("key", "doc_id")
+            return known
+        leaders = held.where("leads").select("key", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
+        pairs = leaders.join(held, "key").where("component <> component_a").select(
+            F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+        members = held.where((F.col("outside") > AT_A_TIME) & ~F.col("leads")).select("key", "doc_id")
 
 
 def near_duplicates_frame(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -155,7 +148,7 @@ def near_duplicates_frame(docs: DataFrame, shingle_words: int = 5, percent: int
     keys = (classes.select("first", F.explode(a).alias("a"), b.alias("b")).select("first", "a", F.explode("b").alias("b"))
             .select(F.xxhash64("a", "b").alias("key"), F.col("first").alias("doc_id")))
     sizes = classes.select(F.col("first").alias("doc_id"), "n_shingles")
-    groups = connected_components(_links(keys, sizes, docs, shingle_words, percent))
+    groups = _components(keys, sizes, docs, shingle_words, percent)
     named = classes.join(groups, classes["first"] == groups["node"], "left").select(*same, F.coalesce("component", "first").alias("component"))
     out = signed.select("doc_id", *same).join(named, same, "left")
     component = F.coalesce("component", "doc_id")

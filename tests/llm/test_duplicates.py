@@ -105,7 +105,7 @@ def test_near_duplicates(spark, size):
 
 def test_large_tables_lose_no_link(spark, monkeypatch):
     """Groups that share many minima but hang together only through some members."""
-    monkeypatch.setattr(near_dedup, "SMALL_TABLE", 2)
+    monkeypatch.setattr(near_dedup, "AT_A_TIME", 2)
     base = [f"w{i}" for i in range(120)]
     texts = []
     for i in range(16):
