@@ -28,7 +28,7 @@ from .words import mix, shingle_hashes, word_hashes
 #: Short hashes in each of the two collections, and minima in a short hash.
 HALVES, MINIMA = 8, 2
 #: Members of a table that are compared with all others in one round.
-AT_A_TIME = 32
+AT_A_TIME = 64
 _FACTORS = mix(np.arange(1, 2 * HALVES * MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -45,7 +45,7 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_a, set_b, halves): the set's size, 128 bits naming the set, and the short hashes."""
+    """The size of each document's shingle set, 128 bits naming the set, its short hashes, and its counts in 64 hash ranges."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
@@ -53,11 +53,26 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 found = shingle_set(text, size)
                 halves = mix(_minima(found).reshape(-1, MINIMA)).sum(axis=1, dtype=np.uint64) if len(found) else found
                 named = np.array([found.sum(dtype=np.uint64), mix(found).sum(dtype=np.uint64)]).astype(np.int64)
-                out.append((doc_id, len(found), named[0], named[1], halves.astype(np.int64)))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_a", "set_b", "halves"])
+                out.append((doc_id, len(found), named[0], named[1], halves.astype(np.int64),
+                            np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=64).astype("<u4").tobytes()))
+            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_a", "set_b", "halves", "ranges"])
 
     return docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, halves array<bigint>")
+        sign, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, halves array<bigint>, ranges binary")
+
+
+def _possible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) whose sets could overlap enough: in no hash range can they share more than the smaller count."""
+    def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            counts = [np.frombuffer(b"".join(rows[c]), "<u4").reshape(-1, 64) for c in ("ranges_a", "ranges_b")]
+            both = np.minimum(*counts).sum(axis=1)
+            yield rows.loc[100 * both >= percent * (counts[0].sum(axis=1) + counts[1].sum(axis=1) - both), ["a", "b"]]
+
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("ranges").alias(f"ranges_{side}")), side)
+    near = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    return near.select("a", "b", "ranges_a", "ranges_b").mapInPandas(bound, "a bigint, b bigint")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -107,10 +122,7 @@ def _components(keys: DataFrame, sizes: DataFrame, texts: DataFrame, size: int,
     texts = materialize(texts.join(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"), "doc_id", "left_semi"), "candidates")
     members, known, turn = members.select("key", "doc_id"), None, 0
     while True:
-        for side in ("a", "b"):
-            pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}")), side)
-        near = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent).select("a", "b")
-        links = _similar(near, texts, size, percent)
+        links = _similar(materialize(_possible(pairs, sizes, percent), "pairs"), texts, size, percent)
         known = connected_components(materialize(links if known is None else links.union(known), "links"))
         held = members.join(known, members["doc_id"] == known["node"], "left").select(
             "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
@@ -142,12 +154,13 @@ def near_duplicates_frame(docs: DataFrame, shingle_words: int = 5, percent: int
     signed = materialize(signatures(docs, shingle_words), "signatures")
     same = ["n_shingles", "set_a", "set_b"]
     # equal sets are one class, which its smallest doc_id stands for
-    classes = materialize(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.first("halves").alias("halves")), "classes")
+    classes = materialize(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.first("halves").alias("halves"),
+                                                                          F.first("ranges").alias("ranges")), "classes")
     a = F.transform(F.slice("halves", 1, HALVES), lambda x, i: F.xxhash64(i, x))
     b = F.transform(F.slice("halves", HALVES + 1, HALVES), lambda x, i: F.xxhash64(i, x))
     keys = (classes.select("first", F.explode(a).alias("a"), b.alias("b")).select("first", "a", F.explode("b").alias("b"))
             .select(F.xxhash64("a", "b").alias("key"), F.col("first").alias("doc_id")))
-    sizes = classes.select(F.col("first").alias("doc_id"), "n_shingles")
+    sizes = classes.select(F.col("first").alias("doc_id"), "n_shingles", "ranges")
     groups = _components(keys, sizes, docs, shingle_words, percent)
     named = classes.join(groups, classes["first"] == groups["node"], "left").select(*same, F.coalesce("component", "first").alias("component"))
     out = signed.select("doc_id", *same).join(named, same, "left")
