@@ -29,7 +29,7 @@ GROUPS = 96
 #: Lengths above this share of a sequence are long.
 LONG_SHARE = 1 / 8
 #: Distinct stretches of text whose ids a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 
 
 class TokenBytes:
