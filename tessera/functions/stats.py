@@ -45,6 +45,13 @@ def norm_cdf(x: Column) -> Column:
     return F.when(x > 0, 1.0 - tail).otherwise(tail)
 
 
+def correlation(x: Column, y: Column) -> Column:
+    """Aggregate: correlation over the rows that have both values; null if either does not vary."""
+    both = x.isNotNull() & y.isNotNull()
+    spread = F.stddev_samp(F.when(both, x)) * F.stddev_samp(F.when(both, y))
+    return F.try_divide(F.covar_samp(x, y), spread)
+
+
 def norm_pdf(x: Column) -> Column:
     return F.exp(-x * x / 2.0) / SQRT_2PI
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.stats import correlation
 from ..functions.columns import compound, month_index, month_start
 from ..operators.aggregates import clip, group_percentiles, weighted_mean_expr
 from ..sources.tables import read_table
@@ -161,7 +162,7 @@ def summary_stats_frame(monthly: DataFrame) -> DataFrame:
                  F.when(m2 > 0, m3 / F.pow(m2, 1.5)).alias("skew"),
                  F.percentile("ret", 0.05).alias("p05"), F.percentile("ret", 0.5).alias("p50"),
                  F.percentile("ret", 0.95).alias("p95"),
-                 F.when(pairs >= 3, F.corr("ret", "ret_prev")).alias("ac1")))
+                 F.when(pairs >= 3, correlation(F.col("ret"), F.col("ret_prev"))).alias("ac1")))
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +197,7 @@ def reconcile_frame(built: DataFrame, ref: DataFrame, keys=("permno",), on=("per
     n_both = F.count(F.when(both, F.lit(1)))
     return (j.groupBy(*keys)
             .agg(F.count("built").alias("n_built"), F.count("ref").alias("n_ref"), n_both.alias("n_both"),
-                 F.when(n_both >= 3, F.corr(F.when(both, F.col("built")), F.when(both, F.col("ref")))).alias("corr"),
+                 F.when(n_both >= 3, correlation(F.col("built"), F.col("ref"))).alias("corr"),
                  F.max(diff).alias("max_abs_diff"),
                  F.count(F.when(diff > tol, F.lit(1))).alias("n_out")))
 

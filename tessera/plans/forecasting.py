@@ -143,8 +143,9 @@ def oos_forecast_frame(monthly: DataFrame, events: DataFrame, min_train: int = 6
     b = F.try_divide(F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy"),
                      F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx"))
     p = p.where(F.col("n") >= min_train).withColumn("b", b)
-    p = p.withColumns({"f": (F.col("sy") - F.col("b") * F.col("sx")) / F.col("n") + F.col("b") * F.col("x"),
-                       "m": F.col("sy") / F.col("n")})
+    # while the predictor has not varied there is no slope, and the mean is the forecast
+    fitted = (F.col("sy") - F.col("b") * F.col("sx")) / F.col("n") + F.col("b") * F.col("x")
+    p = p.withColumn("m", F.col("sy") / F.col("n")).withColumn("f", F.coalesce(fitted, "m"))
     e_f = F.pow(F.col("y") - F.col("f"), 2)
     e_m = F.pow(F.col("y") - F.col("m"), 2)
     return (p.groupBy("permno")
@@ -176,7 +177,7 @@ c AS (
   WINDOW w AS (PARTITION BY permno ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 f AS (
   SELECT *, (n * sxy - sx * sy) / NULLIF(n * sxx - sx * sx, 0) AS b FROM c WHERE n >= 60),
-e AS (SELECT permno, y, (sy - b * sx) / n + b * x AS fc, sy / n AS m FROM f)
+e AS (SELECT permno, y, coalesce((sy - b * sx) / n + b * x, sy / n) AS fc, sy / n AS m FROM f)
 SELECT permno, count(*) AS n_oos, 1 - sum((y - fc) ^ 2) / NULLIF(sum((y - m) ^ 2), 0) AS oos_r2,
        sum((y - m) ^ 2) - sum((y - fc) ^ 2) AS csse_gap
 FROM e GROUP BY permno

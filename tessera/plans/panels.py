@@ -147,12 +147,15 @@ def brinson_frame(holdings: DataFrame, benchmark: DataFrame) -> DataFrame:
     Beebower); the three add up to the portfolio's active return.  A sector
     held by only one side counts with zero weight on the other.
     """
-    def side(df, p):
-        return (df.groupBy("month", "sector")
-                .agg(F.sum("weight").alias(f"w{p}"),
-                     F.try_divide(F.sum(F.col("weight") * F.col("ret")), F.sum("weight")).alias(f"r{p}")))
+    columns = ("month", "sector", "weight", "ret")
+    both = holdings.select(*columns, F.lit("p").alias("side")).union(benchmark.select(*columns, F.lit("b").alias("side")))
 
-    j = side(holdings, "p").join(side(benchmark, "b"), ["month", "sector"], "full_outer")
+    def side(p):
+        w = F.when(F.col("side") == p, F.col("weight"))
+        return F.sum(w).alias(f"w{p}"), F.try_divide(F.sum(w * F.col("ret")), F.sum(w)).alias(f"r{p}")
+
+    # grouping keeps securities without a sector together, which a join on the sector would not
+    j = both.groupBy("month", "sector").agg(*side("p"), *side("b"))
     wp, wb = F.coalesce("wp", F.lit(0.0)), F.coalesce("wb", F.lit(0.0))
     rp, rb = F.coalesce("rp", F.lit(0.0)), F.coalesce("rb", F.lit(0.0))
     return j.select("month", "sector", wp.alias("wp"), wb.alias("wb"), F.col("rp"), F.col("rb"),

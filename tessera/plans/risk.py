@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.stats import correlation
 from ..sources.tables import read_table
 from .equity import (MARKET_CTE, SCREEN_CTE, market_index_frame, monthly_file_table, monthly_stock_file_frame,
                      screen_universe_frame)
@@ -42,7 +43,7 @@ def performance_summary_frame(screen: DataFrame, market: DataFrame) -> DataFrame
         (F.try_divide(F.avg(r), std) * s12).alias("sharpe"),
         (F.try_divide(F.avg(r), downside) * s12).alias("sortino"),
         F.try_divide(F.covar_samp(r, m), F.var_samp(F.when(both, m))).alias("beta"),
-        F.corr(r, m).alias("corr"),
+        correlation(r, m).alias("corr"),
         (F.try_divide(F.avg(r - m), F.stddev_samp(r - m)) * s12).alias("info_ratio"))
     return out.where(F.col("n") >= 12)
 

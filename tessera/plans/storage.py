@@ -89,7 +89,9 @@ def publish_table(df: DataFrame, name: str, location_root: str | None = None) ->
         db = name.split(".")[0]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{db}.db'")
     path = new_output_dir(spark, name.replace(".", "-"))
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    df.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
     return path
 
 
@@ -97,9 +99,9 @@ def named_dataset_publish(spark: SparkSession, data_dir: str, name: str = "bonds
     """Publish cleaned trades under a catalog name and read them by name from another session."""
     clean = clean_bond_trades_frame(read_table(spark, data_dir, "bond_trades"),
                                     read_table(spark, data_dir, "bond_issues"))
-    publish_table(clean.select("msg_id", "bond_id", "trd_exctn_dt", "price", "volume"), name)
+    publish_table(clean, name)
     reader = spark.newSession()
-    return reader.table(name)
+    return reader.table(name).select("msg_id", "bond_id", "trd_exctn_dt", "price", "volume")
 
 
 def ingest_trade_months(spark: SparkSession, source: DataFrame, target_path: str) -> DataFrame:
@@ -109,7 +111,8 @@ def ingest_trade_months(spark: SparkSession, source: DataFrame, target_path: str
 
 def dedupe_and_drop_dealer_buys(df: DataFrame) -> DataFrame:
     """One row per report id, without dealer buy-side reports (the month rewrite of reprocessing)."""
-    return df.dropDuplicates(["msg_id"]).where(~((F.col("cntra_mp_id") == "D") & (F.col("rpt_side_cd") == "B")))
+    return df.dropDuplicates(["msg_id"]).where(
+        ~F.coalesce((F.col("cntra_mp_id") == "D") & (F.col("rpt_side_cd") == "B"), F.lit(False)))
 
 
 def reprocess_trade_months(spark: SparkSession, table_path: str, first: tuple[int, int],

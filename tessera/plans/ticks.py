@@ -122,13 +122,15 @@ def vwap_twap_frame(trades: DataFrame) -> DataFrame:
     A trade's price holds until the next trade or the minute's end,
     whichever comes first, so only the next trade *within the same minute*
     matters: the window is keyed by (symbol, minute), never by symbol alone.
+    A trade without a price ends the one before it and counts in neither sum.
     """
-    t = trades.where(F.col("price").isNotNull()).withColumn("minute", floor_timestamp("ts_event", 60))
+    t = trades.withColumn("minute", floor_timestamp("ts_event", 60))
     w = Window.partitionBy("symbol", "minute").orderBy("ts_event", "sequence")
     end = F.timestamp_micros(F.unix_micros("minute") + 60_000_000)
     nxt = F.coalesce(F.lead("ts_event").over(w), end)
     held = (F.unix_micros(F.least(nxt, end)) - F.unix_micros("ts_event")) / 1e6
-    t = t.withColumn("held", held)
+    priced = F.col("price").isNotNull()
+    t = t.withColumns({"held": F.when(priced, held), "size": F.when(priced, F.col("size"))})
     return (t.groupBy("symbol", "minute")
             .agg(F.try_divide(F.sum(F.col("price") * F.col("size")), F.sum("size")).alias("vwap"),
                  F.try_divide(F.sum(F.col("price") * F.col("held")), F.sum("held")).alias("twap")))
@@ -141,14 +143,14 @@ def vwap_twap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VWAP_TWAP_SQL = """
 WITH t AS (SELECT *, time_bucket(INTERVAL 1 MINUTE, ts_event) AS minute
-           FROM (SELECT DISTINCT ON (sequence) * FROM ticks WHERE action = 'T') WHERE price IS NOT NULL),
+           FROM (SELECT DISTINCT ON (sequence) * FROM ticks WHERE action = 'T')),
 h AS (
   SELECT *, epoch_us(least(coalesce(lead(ts_event) OVER (PARTITION BY symbol ORDER BY ts_event, sequence),
                                     minute + INTERVAL 1 MINUTE), minute + INTERVAL 1 MINUTE))
             - epoch_us(ts_event) AS held_us
   FROM t)
-SELECT symbol, minute, sum(price * size) / NULLIF(sum(size), 0) AS vwap,
-       sum(price * held_us / 1e6) / NULLIF(sum(held_us / 1e6), 0) AS twap
+SELECT symbol, minute, sum(price * size) / NULLIF(sum(size) FILTER (WHERE price IS NOT NULL), 0) AS vwap,
+       sum(price * held_us / 1e6) / NULLIF(sum(held_us / 1e6) FILTER (WHERE price IS NOT NULL), 0) AS twap
 FROM h GROUP BY symbol, minute
 """
 

@@ -28,11 +28,12 @@ def write_month_store(df: DataFrame, path: str, mode: str = "errorifexists",
                       sort_within: Sequence[str] | None = None) -> None:
     """Write ``df`` (with int ``year``/``month`` columns) as a month-partitioned store.
 
-    Rows are clustered by partition first so each task writes few files; an
+    Rows are clustered by partition first so each task writes few files, and
+    adaptive execution splits large months over several tasks; an
     optional sort within partitions keeps row-group statistics tight for
     later filter pushdown.
     """
-    out = _padded(df).repartition(*PARTITION_COLS)
+    out = _padded(df).hint("rebalance", *PARTITION_COLS)
     if sort_within:
         out = out.sortWithinPartitions(*PARTITION_COLS, *sort_within)
     out.write.mode(mode).partitionBy(*PARTITION_COLS).parquet(path)
@@ -77,13 +78,8 @@ def month_range_predicate(first: tuple[int, int], last: tuple[int, int]):
 
 def overwrite_partitions(df: DataFrame, path: str) -> None:
     """Replace exactly the (year, month) partitions present in ``df``; others stay untouched."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        _padded(df).repartition(*PARTITION_COLS).write.mode("overwrite").partitionBy(*PARTITION_COLS).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    out = _padded(df).hint("rebalance", *PARTITION_COLS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out.partitionBy(*PARTITION_COLS).parquet(path)
 
 
 def stored_months(spark: SparkSession, path: str) -> DataFrame:
