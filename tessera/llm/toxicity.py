@@ -57,17 +57,17 @@ def patterns(text: str | None) -> np.ndarray:
 
 def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0, beta: float = 1.0,
              l1: float = 4.0, l2: float = 0.0, epochs: int = 4) -> SparseModel:
-    """Fit on sets of coordinates and 0/1 labels; the examples are visited in order, ``epochs`` times."""
+    """Fit on sets of distinct coordinates and 0/1 labels; the examples are visited in order, ``epochs`` times."""
     n, z = np.zeros((1 << HASH_BITS) + 1), np.zeros((1 << HASH_BITS) + 1)
-    bias = 1 << HASH_BITS
+    bias = np.int32(1 << HASH_BITS)
 
     def weights(at):
         shrunk = np.maximum(np.abs(z[at]) - np.where(at == bias, 0, l1), 0) * np.sign(z[at])
         return -shrunk / ((beta + np.sqrt(n[at])) / alpha + l2)
 
-    sets = [np.append(np.unique(x), bias) for x in examples]
     for _ in range(epochs):
-        for at, label in zip(sets, labels):
+        for places, label in zip(examples, labels):
+            at = np.append(places, bias)
             w = weights(at)
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha * w

@@ -28,7 +28,7 @@ def test_toxicity_on_held_out_documents(spark, data_root):
 def test_model_is_sparse_and_learns():
     rng = random.Random(1)
     texts = [" ".join(rng.choices("abcdefghij", k=30)) + (" vile" if i % 3 == 0 else "") for i in range(600)]
-    model = toxicity.fit_ftrl([toxicity.patterns(t) for t in texts], np.array([i % 3 == 0 for i in range(600)], dtype=int))
+    model = toxicity.fit_ftrl([np.unique(toxicity.patterns(t)) for t in texts], np.array([i % 3 == 0 for i in range(600)], dtype=int))
     assert len(model.places) < 2_000
     import pandas as pd
     low, empty, high = toxicity.score_texts(pd.Series(["a b c d", None, "a b vile c"]), model)
