@@ -9,6 +9,11 @@ Within a table, all are compared with one member first, and then with those
 that did not join the table's largest component, a few at a time, until no two
 are left that are neither compared nor connected.  So no link between groups
 is lost, and no group is expanded into all of its pairs.
+
+Texts with a long passage in common may fill a table without being similar.
+Such a table is split by rare shingles: two sets that overlap enough share one
+of their rarest, however the rest is ordered, so only texts with a rare shingle
+in common are compared.
 """
 
 from __future__ import annotations
@@ -27,8 +32,12 @@ from .words import mix, shingle_hashes, word_hashes
 
 #: Short hashes in each of the two collections, and minima in a short hash.
 HALVES, MINIMA = 8, 2
+#: Tables with more members to compare with all others are split by rare shingles.
+CROWDED = 64
 #: Members of a table that are compared with all others in one round.
-AT_A_TIME = 64
+AT_A_TIME = 1024
+#: Shingles are counted by this many bits of their hashes; the counts (8 MB) are sent to all executors.
+COUNT_BITS = 20
 _FACTORS = mix(np.arange(1, 2 * HALVES * MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -114,31 +123,91 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
+def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """How many of the texts' shingles have each value of the first ``COUNT_BITS`` bits."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for b in batches:
+            for text in b["text"]:
+                np.add.at(total, (shingle_set(text, size) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
+        places = np.flatnonzero(total)
+        yield pd.DataFrame({"place": places, "n": total[places]})
+
+    found = texts.select("text").mapInPandas(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    counts[found["place"]] = found["n"]
+    return counts
+
+
+def _rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(key, doc_id, n, first): the rarest shingles of each text, so many that sets overlapping by ``percent`` share one.
+
+    Sets of a and b shingles, a <= b, that overlap by the share p of their union
+    have p * b and 2 * p / (1 + p) * a shingles in common at least.  So in an
+    order that holds for all texts, one that they share is among the first
+    a - 2 * p / (1 + p) * a + 1 of the smaller set, for which ``first`` is true,
+    and among the first b - p * b + 1 of the larger one; ``n`` is the set's size.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, size))
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            rows = []
+            for doc_id, text in zip(b["doc_id"], b["text"]):
+                found = shingle_set(text, size)
+                n = len(found)
+                times = sent.value[(found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+                order = np.lexsort((found, times))[:n - -(-percent * n // 100) + 1]
+                first = np.arange(len(order)) <= n - -(-2 * percent * n // (100 + percent))
+                shared = times[order] > 1
+                rows += [(k, doc_id, n, f) for k, f in zip(found[order[shared]].astype(np.int64), first[shared])]
+            yield pd.DataFrame(rows, columns=["key", "doc_id", "n", "first"])
+
+    return texts.select("doc_id", "text").mapInPandas(rarest, "key bigint, doc_id bigint, n bigint, first boolean")
+
+
+def _open_tables(members: DataFrame, known: DataFrame) -> DataFrame:
+    """``members`` of tables with pairs left to compare, with their components, and ``side`` and ``size``.
+
+    Such a pair has a member outside the table's largest component, and one that
+    is ``first``.  ``side`` is true for the smaller of these two groups, and
+    ``size`` is how many it has.
+    """
+    held = members.join(known, members["doc_id"] == known["node"], "left").select(*members.columns, F.coalesce("component", "doc_id").alias("component"))
+    counts = held.groupBy("key", "component").agg(F.count("*").alias("n_all"), F.count_if("first").alias("n_first"))
+    parts = counts.groupBy("key").agg(F.max_by("component", F.struct("n_all", "component")).alias("main"),
+                                      (F.sum("n_all") - F.max("n_all")).alias("outside"), F.sum("n_first").alias("firsts"))
+    side = F.when(F.col("firsts") < F.col("outside"), F.col("first")).otherwise(F.col("component") != F.col("main"))
+    return materialize(held.join(parts.where("outside > 0 and firsts > 0"), "key").select(
+        *members.columns, "component", side.alias("side"), F.least("outside", "firsts").alias("size")), "open-tables")
+
+
 def _components(keys: DataFrame, sizes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) of the documents linked with others that share a table of ``keys`` (key, doc_id) with them."""
     heads = keys.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail").drop("tail")
     members = materialize(keys.join(heads, "key").where("doc_id <> head"), "tables")
     pairs = members.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     texts = materialize(texts.join(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"), "doc_id", "left_semi"), "candidates")
-    members, known, turn = members.select("key", "doc_id"), None, 0
+    members, known, turn = members.select("key", "doc_id", F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("first")), None, 0
     while True:
         links = _similar(materialize(_possible(pairs, sizes, percent), "pairs"), texts, size, percent)
         known = connected_components(materialize(links if known is None else links.union(known), "links"))
-        held = members.join(known, members["doc_id"] == known["node"], "left").select(
-            "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        parts = held.groupBy("key", "component").count().groupBy("key").agg(
-            F.max_by("component", F.struct("count", "component")).alias("main"), (F.sum("count") - F.max("count")).alias("outside")).where("outside > 0")
-        # members outside a table's main component take turns, so many at a time, in being compared with all others
-        turn += 1
-        draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        held = materialize(held.join(parts, "key").withColumn(
-            "leads", (F.col("component") != F.col("main")) & (draw * F.col("outside") < AT_A_TIME)), "open-tables")
+        held = _open_tables(members, known)
+        full = held.where(F.col("size") > CROWDED)
+        if not turn and not full.isEmpty():
+            rare = _rare_shingles(texts.join(full.select("doc_id").distinct(), "doc_id", "left_semi"), size, percent)
+            held = _open_tables(held.where(F.col("size") <= CROWDED).select(*members.columns).union(rare), known)
         if held.isEmpty():
             return known
-        leaders = held.where("leads").select("key", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
-        pairs = leaders.join(held, "key").where("component <> component_a").select(
-            F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
-        members = held.where((F.col("outside") > AT_A_TIME) & ~F.col("leads")).select("key", "doc_id")
+        # one side of a table takes turns, so many at a time, in being compared with all others
+        turn += 1
+        draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
+        held = held.withColumn("leads", F.col("side") & (draw * F.col("size") < AT_A_TIME))
+        a, b = held.where("leads").alias("a"), held.alias("b")
+        smaller_first = "(a.first or a.n > b.n) and (b.first or b.n > a.n)"
+        pairs = a.join(b, F.expr(f"a.key = b.key and a.component <> b.component and {smaller_first}")).select(
+            F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+        members = held.where((F.col("size") > AT_A_TIME) & ~F.col("leads")).select(*members.columns)
 
 
 def near_duplicates_frame(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -103,9 +103,11 @@ def test_near_duplicates(spark, size):
     assert got == {i: (n, c, c == i) for i, (n, c) in want.items()}
 
 
-def test_large_tables_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("crowded", [2, 1000])
+def test_large_tables_lose_no_link(spark, monkeypatch, crowded):
     """Groups that share many minima but hang together only through some members."""
     monkeypatch.setattr(near_dedup, "AT_A_TIME", 2)
+    monkeypatch.setattr(near_dedup, "CROWDED", crowded)
     base = [f"w{i}" for i in range(120)]
     texts = []
     for i in range(16):
@@ -117,6 +119,19 @@ def test_large_tables_lose_no_link(spark, monkeypatch):
     assert {i: c for i, (c,) in got.items()} == {i: c for i, (_, c) in plain_components(texts, 5).items()}
 
 
+def test_rare_shingles_meet_in_all_similar_pairs(spark):
+    """Texts of different lengths around one passage: similar ones share a shingle that is ``first`` in the smaller."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [" ".join([passage] + [f"q{i // 4}x{j}" for j in range(i)]) for i in range(40)]
+    held = defaultdict(dict)
+    for r in near_dedup._rare_shingles(frame(spark, texts), 4, 80).collect():
+        held[r.doc_id][r.key] = r["first"]
+    sets = [set(near_dedup.shingle_set(t, 4).tolist()) for t in texts]
+    pairs = [(i, j) for j in range(40) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    assert len(pairs) > 40
+    assert all(any(held[i][k] for k in held[i].keys() & held[j].keys()) for i, j in pairs)
+
+
 def test_near_duplicates_of_table(spark, small):
     rows = sorted(spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect())
     assert [r.doc_id for r in rows] == list(range(len(rows)))
