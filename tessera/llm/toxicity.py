@@ -81,7 +81,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_
     """Fit the model on at most ``max_docs`` labelled documents.
 
     ``labels`` has doc_id and toxic (0 or 1); null labels and ids are ignored
-    and repeated ones count once.  Without labels every text scores 0.
+    and repeated ones count once.  Without labels every text scores 0.  The
+    model is fitted in one task, and only its weights come to the driver.
     """
     known = one_row_per_id(labels.where(F.col("toxic").isNotNull()), "doc_id", "toxic")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
@@ -92,11 +93,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_
             found = [np.unique(patterns(t)).astype(np.int32).tobytes() for t in b["text"]]
             yield pd.DataFrame({"doc_id": b["doc_id"], "toxic": b["toxic"], "places": found})
 
-    rows = texts.mapInPandas(encode, "doc_id bigint, toxic int, places binary").toPandas()
-    if rows.empty:
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = sorted((int(draw), int(i), int(toxic), places) for b in batches
+                      for draw, i, toxic, places in zip(mix(b["doc_id"].to_numpy().astype(np.uint64)), b["doc_id"], b["toxic"], b["places"]))
+        if rows:
+            model = fit_ftrl([np.frombuffer(r[3], np.int32) for r in rows], np.array([r[2] for r in rows]))
+            yield pd.DataFrame({"bias": [model.bias], "places": [model.places.tobytes()], "weights": [model.weights.tobytes()]})
+
+    examples = texts.mapInPandas(encode, "doc_id bigint, toxic int, places binary")
+    found = examples.repartition(1).mapInPandas(fit, "bias double, places binary, weights binary").collect()
+    if not found:
         return SparseModel(-30.0, np.zeros(0, np.int32), np.zeros(0, np.float32))
-    order = np.argsort(mix(rows["doc_id"].to_numpy().astype(np.uint64)), kind="stable")
-    return fit_ftrl([np.frombuffer(rows["places"][i], np.int32) for i in order], rows["toxic"].to_numpy()[order])
+    return SparseModel(found[0].bias, np.frombuffer(found[0].places, np.int32), np.frombuffer(found[0].weights, np.float32))
 
 
 def score_texts(texts: pd.Series, model: SparseModel) -> pd.Series:
