@@ -13,6 +13,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ SEQUENCE_TOKENS = 2048
 GROUPS = 96
 #: Lengths above this share of a sequence are long.
 LONG_SHARE = 1 / 8
-#: Distinct stretches of text whose ids a task remembers.
+#: Distinct stretches of text whose ids a Python worker remembers.
 REMEMBERED = 1_000_000
 
 
@@ -62,10 +63,16 @@ class TokenBytes:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         cut = [self._stretches(t) for t in texts]
-        new = list({s for parts in cut for s in parts if s not in self.known})
+        new = list(set().union(*cut).difference(self.known))
         for s, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[s] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join([self.known[s] for s in parts]) for parts in cut]
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+
+
+@lru_cache(maxsize=1)
+def _coder(tokenizer_file: str) -> TokenBytes:
+    """One coder for all tasks that a Python worker runs."""
+    return TokenBytes(tokenizer_file)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -75,7 +82,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TO
     """
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        coder = TokenBytes(tokenizer_file)
+        coder = _coder(tokenizer_file)
         for b in batches:
             for at in range(0, len(b), 64):
                 part = b.iloc[at:at + 64]
