@@ -1,15 +1,17 @@
 """Structured Streaming jobs over tick files arriving in a landing folder.
 
-Every job reads the folder with the declared tick schema, removes replayed
-rows by ``sequence`` inside an event-time watermark (so de-duplication state
-stays bounded), and keeps its progress in a checkpoint folder: stopping a
+Every job reads the folder with the declared tick schema and keeps its
+progress in a checkpoint folder: stopping a
 job and starting it again with the same checkpoint neither loses nor repeats
 rows.  Jobs run with ``availableNow`` triggers, processing what has arrived
 and stopping; the same code runs continuously with a processing-time trigger.
 
-The watermark advances once per micro-batch: a trade is late when its event
-time is older than the greatest event time of earlier batches minus the
-lateness bound.
+Trades that are stored or totalled may arrive any time later.  They are
+appended as delivered, and replays of a ``sequence`` are removed when the sink
+is read, so no state is held between batches.  Bars have a lateness bound and
+remove replays inside an event-time watermark.  It advances once per
+micro-batch: a trade is late when its event time is older than the greatest
+event time of earlier batches minus the bound.
 """
 
 from __future__ import annotations
@@ -26,15 +28,15 @@ TRADE_COLUMNS = ("ts_event", "ts_recv", "symbol", "publisher_id", "sequence", "p
 
 
 def trade_stream(spark: SparkSession, landing_dir: str, symbols: Sequence[str] | None = None,
-                 lateness: str = "10 minutes", files_per_batch: int | None = 1) -> DataFrame:
-    """Distinct trades (action 'T') arriving as Parquet files, replays removed within the watermark."""
+                 files_per_batch: int | None = 1) -> DataFrame:
+    """Trades (action 'T') arriving as Parquet files, replays included."""
     reader = spark.readStream.schema(SCHEMAS["ticks"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     t = reader.parquet(landing_dir).where(F.col("action") == "T")
     if symbols is not None:
         t = t.where(F.col("symbol").isin(list(symbols)))
-    return t.withWatermark("ts_event", lateness).dropDuplicatesWithinWatermark(["sequence"])
+    return t
 
 
 def _run(writer, checkpoint_dir: str) -> StreamingQuery:
@@ -44,40 +46,38 @@ def _run(writer, checkpoint_dir: str) -> StreamingQuery:
 
 
 def run_trade_ingest(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                     symbols: Sequence[str] | None = None, lateness: str = "10 minutes") -> StreamingQuery:
-    """Persist distinct trades of the chosen symbols to a Parquet sink, exactly once.
+                     symbols: Sequence[str] | None = None) -> StreamingQuery:
+    """Append the trades of the chosen symbols to a Parquet sink, each delivery exactly once.
 
     The file sink records committed files in its own log under the sink
-    folder, and the checkpoint records consumed input files and the
-    de-duplication state, so a restart resumes without loss or repeats.
+    folder, and the checkpoint records consumed input files, so a restart
+    resumes without loss or repeats.  ``read_trade_sink`` removes replays.
     """
-    t = trade_stream(spark, landing_dir, symbols, lateness).select(*TRADE_COLUMNS)
+    t = trade_stream(spark, landing_dir, symbols).select(*TRADE_COLUMNS)
     w = t.writeStream.format("parquet").option("path", sink_dir).outputMode("append")
     return _run(w, checkpoint_dir)
 
 
 def read_trade_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.parquet(sink_dir).select(*TRADE_COLUMNS)
+    """Every stored trade once; of replays, the delivery received first counts."""
+    rest = [c for c in TRADE_COLUMNS if c not in ("sequence", "ts_recv")]
+    first = spark.read.parquet(sink_dir).groupBy("sequence").agg(F.min(F.struct("ts_recv", *rest)).alias("trade"))
+    return first.select("sequence", "trade.*").select(*TRADE_COLUMNS)
 
 
-def run_group_stats(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                    lateness: str = "10 minutes") -> StreamingQuery:
-    """Running per-symbol trade count, size and mean price, kept in checkpointed state.
+def run_group_stats(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Per-symbol trade count, size and mean price over everything that has arrived.
 
-    Each micro-batch replaces the output folder with the full current table
-    (complete mode); re-running a batch after a failure rewrites the same
-    content, so the output never double counts.
+    New trades are added to a sink beside ``out_dir``, whose distinct trades are
+    then totalled; the totals replace those of the run before.  So late and
+    replayed trades, and runs that were stopped, change no total.
     """
-    agg = (trade_stream(spark, landing_dir, None, lateness)
-           .groupBy("symbol")
-           .agg(F.count(F.lit(1)).alias("n_trades"), F.sum("size").alias("total_size"),
-                F.avg("price").alias("avg_price")))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
-
-    w = agg.writeStream.outputMode("complete").foreachBatch(write)
-    return _run(w, checkpoint_dir)
+    sink = f"{out_dir}-trades"
+    query = run_trade_ingest(spark, landing_dir, sink, checkpoint_dir)
+    totals = read_trade_sink(spark, sink).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_trades"), F.sum("size").alias("total_size"), F.avg("price").alias("avg_price"))
+    totals.write.mode("overwrite").parquet(out_dir)
+    return query
 
 
 def run_stream_bars(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -90,7 +90,8 @@ def run_stream_bars(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
     dropped once the watermark passes the bar's end, so state stays bounded
     by the open bars.
     """
-    t = trade_stream(spark, landing_dir, None, lateness).where(F.col("price").isNotNull())
+    t = trade_stream(spark, landing_dir).withWatermark("ts_event", lateness).dropDuplicatesWithinWatermark(["sequence"])
+    t = t.where(F.col("price").isNotNull())
     order = F.struct("ts_event", "sequence")
     bars = (t.groupBy("symbol", F.window("ts_event", width).alias("w"))
             .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),

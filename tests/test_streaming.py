@@ -14,8 +14,8 @@ def _land(spark, rows, landing, name):
     os.rename(f"{tmp}/{part}", f"{landing}/{name}.parquet")
 
 
-def _tick(seq, sec, sym="X", price=10.0, action="T"):
-    ts = dt.datetime(2024, 1, 2, 15, 0, sec, tzinfo=dt.timezone.utc)
+def _tick(seq, sec, sym="X", price=10.0, action="T", hour=15):
+    ts = dt.datetime(2024, 1, 2, hour, 0, sec, tzinfo=dt.timezone.utc)
     return (ts, ts, sym, 1, seq, action, "B", price, 5, None, None, None, None)
 
 
@@ -32,6 +32,17 @@ def test_ingest_restart_no_loss_no_repeat(spark, tmp_path):
     assert got == [1, 2, 4, 5]
 
 
+def test_trades_hours_late_count_once(spark, tmp_path):
+    landing, sink, out = (str(tmp_path / x) for x in ("in", "sink", "out"))
+    os.makedirs(landing)
+    for name, rows in (("a", [_tick(1, 1)]), ("b", [_tick(2, 2, hour=20)]), ("c", [_tick(3, 3, price=16.0), _tick(1, 1)])):
+        _land(spark, rows, landing, name)
+        st.run_trade_ingest(spark, landing, sink, str(tmp_path / "ck1"))
+        st.run_group_stats(spark, landing, out, str(tmp_path / "ck2"))
+    assert sorted(r.sequence for r in st.read_trade_sink(spark, sink).collect()) == [1, 2, 3]
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("X", 3, 15, 12.0)]
+
+
 def test_bars_include_open_bars(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     os.makedirs(landing)
