@@ -205,7 +205,8 @@ def _components(keys: DataFrame, sizes: DataFrame, texts: DataFrame, size: int,
         held = held.withColumn("leads", F.col("side") & (draw * F.col("size") < AT_A_TIME))
         a, b = held.where("leads").alias("a"), held.alias("b")
         smaller_first = "(a.first or a.n > b.n) and (b.first or b.n > a.n)"
-        pairs = a.join(b, F.expr(f"a.key = b.key and a.component <> b.component and {smaller_first}")).select(
+        near_sizes = f"least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent}"
+        pairs = a.join(b, F.expr(f"a.key = b.key and a.component <> b.component and {smaller_first} and {near_sizes}")).select(
             F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
         members = held.where((F.col("size") > AT_A_TIME) & ~F.col("leads")).select(*members.columns)
 
