@@ -33,7 +33,7 @@ from .words import mix, shingle_hashes, word_hashes
 #: Short hashes in each of the two collections, and minima in a short hash.
 HALVES, MINIMA = 8, 2
 #: Tables with more members to compare with all others are split by rare shingles.
-CROWDED = 64
+CROWDED = 16
 #: Members of a table that are compared with all others in one round.
 AT_A_TIME = 1024
 #: Shingles are counted by this many bits of their hashes; the counts (8 MB) are sent to all executors.
