@@ -44,7 +44,7 @@ def solve_ols(moments: DataFrame, by: Sequence[str], k: int, min_obs: int,
     """Coefficients, classical t-statistics and R-squared from ``ols_moments`` rows.
 
     ``k`` counts the regressors including the constant.  Groups with fewer
-    than ``min_obs`` rows or a singular design get no row.
+    than ``min_obs`` rows get no row; a singular design gives null estimates.
     """
     by = _as_list(by)
     key_fields = [f for f in moments.schema.fields if f.name in by]
@@ -87,7 +87,7 @@ def solve_ols(moments: DataFrame, by: Sequence[str], k: int, min_obs: int,
                 res[name] = tstat[:, i]
             res["r2"] = r2
             res["n_obs"] = pdf["n"].to_numpy(np.int64)
-            yield res[ok].reset_index(drop=True)
+            yield res
 
     return moments.mapInPandas(solve, out_schema)
 

@@ -17,7 +17,7 @@ from ..functions.stats import correlation
 from ..functions.columns import compound, month_index, month_start
 from ..operators.aggregates import clip, group_percentiles, weighted_mean_expr
 from ..sources.tables import read_table
-from .equity import (MONTHLY_CTE, SCREEN_CTE, book_equity_frame, book_to_market_frame,
+from .equity import (financial_ratios_frame, MONTHLY_CTE, SCREEN_CTE, book_equity_frame, book_to_market_frame,
                      firm_market_equity_frame, monthly_file_table, monthly_stock_file, monthly_stock_file_frame,
                      screen_universe, screen_universe_frame, with_prior_month)
 
@@ -272,19 +272,27 @@ def long_short_frame(screen: DataFrame, bm: DataFrame) -> DataFrame:
                       F.col("me").alias("size"), "mom", "bm")
              .unpivot(["permno", "month", "w"], ["size", "mom", "bm"], "characteristic", "value")
              .where(F.col("value").isNotNull() & F.col("w").isNotNull()))
-    bp = chars.groupBy("characteristic", "month").agg(
+    return tercile_legs(chars, screen).drop("n_stocks")
+
+
+def tercile_legs(values: DataFrame, screen: DataFrame) -> DataFrame:
+    """Value-weighted terciles and their high-minus-low spreads.
+
+    ``values`` has (characteristic, permno, month, value, w): what was known
+    before ``month`` began, and the market value then.
+    """
+    bp = values.groupBy("characteristic", "month").agg(
         F.percentile("value", 1.0 / 3).alias("p1"), F.percentile("value", 2.0 / 3).alias("p2"))
     leg = (F.when(F.col("value") <= F.col("p1"), "low")
            .when(F.col("value") <= F.col("p2"), "mid").otherwise("high"))
-    members = (chars.join(bp, ["characteristic", "month"]).withColumn("leg", leg)
-               .join(screen.select("permno", "month", "ret").where(F.col("ret").isNotNull()),
-                     ["permno", "month"]))
-    legs = members.groupBy("characteristic", "month", "leg").agg(weighted_mean_expr("ret", "w").alias("ret"))
-    spread = (legs.groupBy("characteristic", "month")
-              .agg((F.max(F.when(F.col("leg") == "high", F.col("ret")))
-                    - F.max(F.when(F.col("leg") == "low", F.col("ret")))).alias("ret"))
-              .select("characteristic", "month", F.lit("spread").alias("leg"), "ret"))
-    return legs.unionByName(spread)
+    members = (values.join(bp, ["characteristic", "month"]).withColumn("leg", leg)
+               .join(screen.select("permno", "month", "ret").where(F.col("ret").isNotNull()), ["permno", "month"]))
+    legs = members.groupBy("characteristic", "month", "leg").agg(
+        weighted_mean_expr("ret", "w").alias("ret"), F.count(F.lit(1)).alias("n_stocks"))
+    of = lambda name, column: F.max(F.when(F.col("leg") == name, F.col(column)))
+    spread = legs.groupBy("characteristic", "month").agg(
+        (of("high", "ret") - of("low", "ret")).alias("ret"), (of("high", "n_stocks") + of("low", "n_stocks")).alias("n_stocks"))
+    return legs.unionByName(spread.select("characteristic", "month", F.lit("spread").alias("leg"), "ret", "n_stocks"))
 
 
 def long_short_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,3 +302,35 @@ def long_short_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     fme = firm_market_equity_frame(screen)
     bm = book_to_market_frame(fme, book_equity_frame(fund), links)
     return long_short_frame(screen, bm)
+
+
+def default_characteristics(screen_months: DataFrame, events: DataFrame, fund: DataFrame, bm: DataFrame) -> DataFrame:
+    """(characteristic, permno, month, value) of dividend yield and four statement ratios.
+
+    Ratios of the fiscal year before a June hold from that June to the next May.
+    """
+    dy = trailing_dividend_yield_frame(screen_months, events).select(F.lit("dy").alias("characteristic"), "permno", "month", F.col("dy").alias("value"))
+    names = ["roa", "roe", "leverage", "payout"]
+    ratios = financial_ratios_frame(fund).withColumn("year", F.col("fyear") + 1)
+    held = (bm.select("permno", "gvkey", "year").join(ratios, ["gvkey", "year"])
+            .unpivot(["permno", "year"], names, "characteristic", "value").where(F.col("value").isNotNull())
+            .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(11)))))
+    june = F.make_date(F.col("year"), F.lit(6), F.lit(1))
+    return dy.unionByName(held.select("characteristic", "permno", F.add_months(june, F.col("k")).alias("month"), "value"))
+
+
+def characteristic_portfolios_frame(values: DataFrame, screen: DataFrame) -> DataFrame:
+    """Tercile legs and spreads for any characteristics given as rows (characteristic, permno, month, value)."""
+    known = (values.where(F.col("value").isNotNull())
+             .join(screen.where(F.col("me").isNotNull()).select("permno", "month", F.col("me").alias("w")), ["permno", "month"])
+             .withColumn("month", F.add_months("month", 1)))
+    return tercile_legs(known, screen).where(F.col("ret").isNotNull())
+
+
+def characteristic_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolios by dividend yield, return on assets and equity, leverage and payout."""
+    fund, links, events = (read_table(spark, data_dir, t) for t in ("fundamentals", "ccm_links", "stock_events"))
+    monthly = monthly_file_table(spark, data_dir)
+    screen = screen_universe_frame(monthly)
+    bm = book_to_market_frame(firm_market_equity_frame(screen), book_equity_frame(fund), links)
+    return characteristic_portfolios_frame(default_characteristics(monthly, events, fund, bm), screen)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import log_return, return_signal as _signal, sector_key
 from ..operators.aggregates import group_stat_over, weighted_average as _wavg
-from ..operators.windows import (average_rank as _avg_rank, first_valid_rebase, rolling_mean,
+from ..operators.windows import (average_rank as _avg_rank, calendar_dates, first_valid_rebase, rolling_mean,
                                  rolling_std, with_calendar_lags)
 from ..sources.tables import read_table
 
@@ -285,3 +285,22 @@ FROM (UNPIVOT (SELECT permno, date, CAST(prc AS DOUBLE) AS prc, CAST(ret AS DOUB
       ON prc, ret, vol, shrout INTO NAME field VALUE value)
 WHERE value IS NOT NULL GROUP BY permno, field
 """
+
+
+def create_lagged_columns(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("ret", "prc"),
+                          lags: int = 1) -> DataFrame:
+    """Every row moved ``lags`` steps forward on the table's own calendar, as a table to join back later.
+
+    Rows moved off the calendar keep a null date.  The calendar is broadcast:
+    it has one row per trading day.
+    """
+    df = stock_daily(spark, data_dir).select("permno", "date", *columns)
+    steps = calendar_dates(df, "date", -lags)
+    return df.join(F.broadcast(steps), "date", "left").select(
+        "permno", F.col("_cal_target").alias("date"), *[F.col(c).alias(f"L{lags}_{c}") for c in columns])
+
+
+CREATE_LAGGED_COLUMNS_SQL = """
+WITH cal AS (SELECT date, lead(date) OVER (ORDER BY date) AS next_date FROM (SELECT DISTINCT date FROM stock_daily))
+SELECT s.permno, cal.next_date AS date, s.ret AS L1_ret, s.prc AS L1_prc FROM stock_daily s JOIN cal USING (date)
+"""

@@ -558,3 +558,52 @@ SELECT month, portfolio, ret, n_stocks,
   AS cma
 FROM ip WINDOW m AS (PARTITION BY month)
 """
+
+
+QUINTILES = (0.2, 0.4, 0.6, 0.8)
+
+
+def size_value_groups(fme: DataFrame, bm: DataFrame, screen: DataFrame, size_cuts=QUINTILES, value_cuts=QUINTILES) -> DataFrame:
+    """(permno, year, size, value): groups from 1 by exchange-1 percentiles each June; a value on a cut is in the lower group."""
+    june = fme.where(F.month("month") == 6).select("permno", F.year("month").alias("year"), "me_firm")
+    valued = june.join(bm.where(F.col("bm") > 0).select("permno", "year", "bm"), ["permno", "year"], "left")
+    cuts = (valued.join(june_exchange(screen).where(F.col("exchcd") == 1), ["permno", "year"]).groupBy("year")
+            .agg(F.percentile("me_firm", list(size_cuts)).alias("_size"), F.percentile("bm", list(value_cuts)).alias("_value"))
+            .where(F.col("_size").isNotNull() & F.col("_value").isNotNull()))
+
+    def group(value: str, of: str) -> F.Column:
+        return (F.size(F.filter(of, lambda cut: cut < F.col(value))) + 1).cast("int")
+
+    return valued.where(F.col("bm").isNotNull()).join(cuts, "year").select(
+        "permno", "year", group("me_firm", "_size").alias("size"), group("bm", "_value").alias("value"))
+
+
+def size_value_grid_frame(screen: DataFrame, fme: DataFrame, bm: DataFrame, size_cuts=QUINTILES, value_cuts=QUINTILES) -> DataFrame:
+    """Value- and equal-weighted monthly returns of independent size and value groups, held July to June."""
+    s = with_prior_month(screen, {"me": "w"}).where(F.col("ret").isNotNull() & F.col("w").isNotNull())
+    return (s.withColumn("year", holding_year()).join(size_value_groups(fme, bm, screen, size_cuts, value_cuts), ["permno", "year"])
+            .groupBy("month", "size", "value")
+            .agg(weighted_mean_expr("ret", "w").alias("ret"), F.avg("ret").alias("ret_equal"), F.count(F.lit(1)).alias("n_stocks")))
+
+
+def size_value_25_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 portfolios of size and book-to-market quintiles."""
+    screen, fme, bm, _, _ = _bm_chain(spark, data_dir)
+    return size_value_grid_frame(screen, fme, bm)
+
+
+SIZE_VALUE_25_SQL = f"""WITH {BP_CTE},
+cuts AS (
+  SELECT year, quantile_cont(me_firm, [0.2, 0.4, 0.6, 0.8]) AS s, quantile_cont(bm, [0.2, 0.4, 0.6, 0.8]) AS v
+  FROM bpj GROUP BY year HAVING count(bm) > 0),
+lab AS (
+  SELECT f.permno, cuts.year,
+    1 + (f.me_firm > s[1])::INT + (f.me_firm > s[2])::INT + (f.me_firm > s[3])::INT + (f.me_firm > s[4])::INT AS size,
+    1 + (b.bm > v[1])::INT + (b.bm > v[2])::INT + (b.bm > v[3])::INT + (b.bm > v[4])::INT AS value
+  FROM fme f JOIN bm b ON b.permno = f.permno AND b.year = year(f.month) AND b.bm > 0 JOIN cuts ON cuts.year = b.year
+  WHERE month(f.month) = 6)
+SELECT s.month, l.size, l.value, sum(s.w * s.ret) / NULLIF(sum(s.w), 0) AS ret, avg(s.ret) AS ret_equal, count(*) AS n_stocks
+FROM scrw s JOIN lab l ON l.permno = s.permno
+ AND l.year = CASE WHEN month(s.month) >= 7 THEN year(s.month) ELSE year(s.month) - 1 END
+WHERE s.ret IS NOT NULL AND s.w IS NOT NULL GROUP BY s.month, l.size, l.value
+"""

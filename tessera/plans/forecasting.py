@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.regression import grouped_ols
+from ..sources.store import materialize
 from ..sources.tables import read_table
 from .characteristics import DY_CTE, forward_returns_frame, trailing_dividend_yield_frame
-from .equity import (SIZE_VALUE_PORTFOLIOS, book_equity_frame, book_to_market_frame,
+from .equity import (SIZE_VALUE_PORTFOLIOS, investment_portfolios_frame, size_value_grid_frame, book_equity_frame, book_to_market_frame,
                      firm_market_equity_frame, market_index_frame, monthly_file_table,
                      screen_universe_frame, size_value_portfolios_frame, smb_hml_frame)
 
@@ -285,3 +286,35 @@ def principal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Principal components of the six size/value portfolio returns."""
     screen, fme, bm = _factor_inputs(spark, data_dir)
     return principal_factors_frame(size_value_portfolios_frame(screen, fme, bm))
+
+
+FACTOR_MODELS = {"one": ("mkt",), "three": ("mkt", "smb", "hml")}
+
+
+def portfolio_factor_regression_frame(portfolios: DataFrame, factors: DataFrame, models=None, min_obs: int = 24) -> DataFrame:
+    """Regress portfolio returns (portfolio, month, ret) on each model's factors.
+
+    ``factors`` has one row per month.  All models use the months where every
+    factor exists, so that they compare on one sample.
+    """
+    models = models or FACTOR_MODELS
+    names = list(dict.fromkeys(x for xs in models.values() for x in xs))
+    rows = portfolios.join(factors.select("month", *names).dropna(), "month").where(F.col("ret").isNotNull())
+    out = None
+    for model, xs in models.items():
+        fit = grouped_ols(rows, ["portfolio"], "ret", xs, min_obs, ["alpha", *[f"b_{x}" for x in xs]], ["t_alpha", *[f"t_{x}" for x in xs]])
+        betas = [(F.col(f"b_{x}") if x in xs else F.lit(None).cast("double")).alias(f"b_{x}") for x in names]
+        fit = fit.select("portfolio", F.lit(model).alias("model"), "alpha", *betas, "t_alpha", "r2", "n_obs")
+        out = fit if out is None else out.unionByName(fit)
+    return out
+
+
+def portfolio_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alphas and betas of the 25 size and value and the six investment portfolios under one and three factors."""
+    fund, links = read_table(spark, data_dir, "fundamentals"), read_table(spark, data_dir, "ccm_links")
+    screen, fme, bm = _factor_inputs(spark, data_dir)
+    grid = size_value_grid_frame(screen, fme, bm).select(F.concat("size", "value").alias("portfolio"), "month", "ret")
+    growth = investment_portfolios_frame(screen, fme, bm, fund, links).select("portfolio", "month", "ret")
+    factors = smb_hml_frame(size_value_portfolios_frame(screen, fme, bm)).join(
+        market_index_frame(screen).select("month", F.col("vwret").alias("mkt")), "month")
+    return portfolio_factor_regression_frame(materialize(grid.unionByName(growth), "sorted-portfolios"), materialize(factors, "factors"))

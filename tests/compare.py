@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ("bond_trades", "bond_issues", "bond_ratings", "treasury_quotes", "stock_daily",
           "stock_events", "fundamentals", "ccm_links", "futures_contracts", "futures_prices",
-          "option_quotes", "ticks", "customer", "pages")
+          "option_quotes", "index_option_quotes", "curve_quotes", "ticks", "customer", "pages")
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
