@@ -34,7 +34,7 @@ from .words import mix, shingle_hashes, word_hashes
 HALVES, MINIMA = 8, 2
 #: Tables with more members to compare with all others are split by rare shingles.
 CROWDED = 16
-#: Members of a table that are compared with all others in one round.
+#: Members of a table that are compared with all others in one round, at most; the first rounds take fewer.
 AT_A_TIME = 1024
 #: Shingles are counted by this many bits of their hashes; the counts (8 MB) are sent to all executors.
 COUNT_BITS = 20
@@ -199,16 +199,17 @@ def _components(keys: DataFrame, sizes: DataFrame, texts: DataFrame, size: int,
             held = _open_tables(held.where(F.col("size") <= CROWDED).select(*members.columns).union(rare), known)
         if held.isEmpty():
             return known
-        # one side of a table takes turns, so many at a time, in being compared with all others
+        # one side of a table takes turns in being compared with all others: few at first, which connect most of a large group
         turn += 1
+        at_a_time = min(AT_A_TIME, CROWDED ** turn)
         draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        held = held.withColumn("leads", F.col("side") & (draw * F.col("size") < AT_A_TIME))
+        held = held.withColumn("leads", F.col("side") & (draw * F.col("size") < at_a_time))
         a, b = held.where("leads").alias("a"), held.alias("b")
         smaller_first = "(a.first or a.n > b.n) and (b.first or b.n > a.n)"
         near_sizes = f"least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent}"
         pairs = a.join(b, F.expr(f"a.key = b.key and a.component <> b.component and {smaller_first} and {near_sizes}")).select(
             F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
-        members = held.where((F.col("size") > AT_A_TIME) & ~F.col("leads")).select(*members.columns)
+        members = held.where((F.col("size") > at_a_time) & ~F.col("leads")).select(*members.columns)
 
 
 def near_duplicates_frame(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
