@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,10 @@ from .words import mix
 #: Bytes of an anchor and of the inner stretches; S is eight bytes, one machine word.
 K, S = 64, 8
 _PIECE = 1 << 20
+#: Pairs of equal anchors, for each anchor, that are followed one by one; more are compared as bits of long integers.
+FEW_PAIRS = 8
+#: Bits of such an integer.
+ROW_BITS = 1 << 13
 
 
 def _anchors(data: bytes) -> np.ndarray:
@@ -51,16 +56,53 @@ def fingerprint(text: str | None) -> np.ndarray:
     return found if len(found) else np.frombuffer(hashlib.sha1(data).digest()[:4], "<u4")
 
 
+def _same_start(a: np.ndarray, b: np.ndarray) -> int:
+    n = min(len(a), len(b))
+    apart = np.flatnonzero(a[:n] != b[:n])
+    return int(apart[0]) if len(apart) else n
+
+
+def common_anchors(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the longest sequence of anchors, repeated ones included, that stands in both in the same order.
+
+    Time grows with the pairs of equal anchors, or where many repeat, with the
+    product of both lengths at thousands of pairs a step.
+    """
+    start = _same_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _same_start(a[::-1], b[::-1])
+    a, b = a[:len(a) - end], b[:len(b) - end]
+    a, b = a[np.isin(a, b)].tolist(), b[np.isin(b, a)].tolist()
+    places = defaultdict(list)
+    for j in reversed(range(len(b))):
+        places[b[j]].append(j)
+    if sum(len(places[x]) for x in a) <= FEW_PAIRS * len(a):
+        chain: list[int] = []
+        for x in a:
+            for j in places[x]:
+                at = bisect_left(chain, j)
+                chain[at:at + 1] = [j]
+        return start + end + len(chain)
+    # a row of the table of common lengths is one integer: its zero bits are the places where the length grows
+    found, carry = 0, bytearray(len(a))
+    for first in range(0, len(b), ROW_BITS):
+        part, equal = b[first:first + ROW_BITS], defaultdict(int)
+        for j, x in enumerate(part):
+            equal[x] |= 1 << j
+        row = full = (1 << len(part)) - 1
+        for i, x in enumerate(a):
+            met = row & equal.get(x, 0)
+            if met or carry[i]:
+                total = row + met + carry[i]
+                carry[i] = total >> len(part)
+                row = total & full | row - met
+        found += len(part) - row.bit_count()
+    return start + end + found
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of anchors that two fingerprints have in common in the same order, 0 to 1; empty ones are alike."""
-    if len(a) == len(b) and (a == b).all():
-        return 1.0
-    _, i, j = np.intersect1d(a, b, return_indices=True)
-    chain: list[int] = []
-    for x in j[np.argsort(i)].tolist():
-        at = bisect_left(chain, x)
-        chain[at:at + 1] = [x]
-    return min(1.0, 2 * len(chain) / (len(a) + len(b)))
+    return 2 * common_anchors(a, b) / (len(a) + len(b)) if len(a) or len(b) else 1.0
 
 
 def _text(print_: np.ndarray) -> str:

@@ -172,6 +172,30 @@ def test_anchors_do_not_depend_on_context():
     assert own.tolist() == moved.tolist()[len(moved) - len(own):]
 
 
+@pytest.mark.parametrize("few_pairs", [0, 8, 1_000])
+def test_common_anchors_are_the_longest_common_sequence(monkeypatch, few_pairs):
+    monkeypatch.setattr(fingerprints, "FEW_PAIRS", few_pairs)
+    monkeypatch.setattr(fingerprints, "ROW_BITS", 7)
+    rng = random.Random(few_pairs)
+    for kinds in [1, 2, 5, 40] * 10:
+        a, b = ([rng.randrange(kinds) for _ in range(rng.randrange(60))] for _ in "ab")
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row, above = [0], row
+            for j, y in enumerate(b):
+                row.append(above[j] + 1 if x == y else max(above[j + 1], row[j]))
+        assert fingerprints.common_anchors(np.array(a, dtype="<u4"), np.array(b, dtype="<u4")) == row[-1]
+
+
+def test_copies_of_repetitive_texts_are_alike():
+    rng = random.Random(5)
+    passage, *others = ["".join(rng.choices("abcdefgh ", k=400)) for _ in range(12)]
+    text = "".join(passage + x for x in others)
+    alike = lambda a, b: fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(b))
+    assert alike(text, text[400:]) > 0.9 and alike(passage * 50, passage * 49 + "end") > 0.9
+    assert 0.4 < alike(passage * 50, passage * 25 + "".join(rng.choices("ijklmnop ", k=10_000))) < 0.6
+
+
 def pages(spark, htmls, first=0):
     rows = [(first + i, [f"http://example.com/ä b/{i}\r\nX: y", None][i % 2], h, "x") for i, h in enumerate(htmls)]
     return spark.createDataFrame(rows, "page_id bigint, url string, html string, payload string")
