@@ -23,8 +23,9 @@ from ..sources.tables import read_table
 from .common import one_row_per_id
 from .words import mix
 
-#: Bytes of an anchor and of the inner stretches; S is eight bytes, one machine word.
-K, S = 64, 8
+#: Bytes of an anchor and of the inner stretches, which are read as 32-bit numbers.  Any 2K - S - 1 = 27 bytes in a row
+#: hold a whole anchor, so that short texts and texts with an edit every few words still share some.
+K, S = 16, 4
 _PIECE = 1 << 20
 #: Pairs of equal anchors, for each anchor, that are followed one by one; more are compared as bits of long integers.
 FEW_PAIRS = 8
@@ -33,7 +34,7 @@ ROW_BITS = 1 << 13
 
 
 def _anchors(data: bytes) -> np.ndarray:
-    inner = np.ndarray(len(data) - S + 1, dtype="<u8", buffer=data, strides=(1,))
+    inner = np.ndarray(len(data) - S + 1, dtype="<u4", buffer=data, strides=(1,)).astype(np.uint64)
     order = mix(inner * np.uint64(0x9E3779B97F4A7C15))
     span, least, reach = K - S + 1, order, 1
     while reach < span:

@@ -196,6 +196,18 @@ def test_copies_of_repetitive_texts_are_alike():
     assert 0.4 < alike(passage * 50, passage * 25 + "".join(rng.choices("ijklmnop ", k=10_000))) < 0.6
 
 
+def test_short_and_densely_edited_texts_are_alike():
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    alike = lambda a, b: fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(b))
+    for size in [54, 60, 80, 100, 125] * 20:
+        text = letters(size)
+        assert 0 < alike(text, text[:size - size // 2] + letters(size // 2)) < 1
+    stretches = [letters(55) for _ in range(200)]
+    assert alike("one".join(stretches), "two".join(stretches)) > 0.6
+    assert alike(letters(5_000), letters(5_000)) < 0.01
+
+
 def pages(spark, htmls, first=0):
     rows = [(first + i, [f"http://example.com/ä b/{i}\r\nX: y", None][i % 2], h, "x") for i, h in enumerate(htmls)]
     return spark.createDataFrame(rows, "page_id bigint, url string, html string, payload string")
