@@ -29,10 +29,20 @@ SPELLINGS = {
     "non commercial": "noncommercial", "organisation": "organization", "per cent": "percent", "practise": "practice",
     "programme": "program", "recognised": "recognized", "sub license": "sublicense", "utilisation": "utilization",
     "whilst": "while", "wilful": "willful",
+    # addresses that copies of one licence give differently
+    "https": "http", "51 franklin st": "51 franklin street",
+    "59 temple place suite 330 boston ma 02111 1307": "51 franklin street fifth floor boston ma 02110 1301",
+    "675 mass ave cambridge ma 02139": "51 franklin street fifth floor boston ma 02110 1301",
 }
 _SPELLED = re.compile(r"\b(?:%s)\b" % "|".join(sorted(SPELLINGS, key=len, reverse=True)))
 _GAPS = re.compile(r"[\W_]+")
-_COPYRIGHT = re.compile(r"\W*(?:copyright\b|\(c\)|©)(?!\s+(?:notice|holder|owner)).*|\W*all rights reserved\W*")
+#: What follows "copyright" or "(c)" in the running text of licences, whose lines may be broken before it.
+_RUNNING = ("also means|and license|and related|are not|disclaimer|doctrines|holders?|if you|interest in|laws?|licen[cs]es?|like laws|line and|notices?|of this|"
+            "on the|or copyrights|owners?|ownership|patent|permission|representations|resulting|statement|the library|the licenses|the software|those thus|"
+            "treaty|under patent|you must")
+_COPYRIGHT = re.compile(r"\W*(?:copyright\b|\(c\)|©)(?!\W*(?:%s)\b).*|\W*all rights reserved\W*" % _RUNNING)
+#: Some licences go on after these words with advice on using them, which copies often leave out.
+_END = " end of terms and conditions"
 
 
 def canonical_lines(text: str | None) -> list[str]:
@@ -48,11 +58,18 @@ def _digest(canonical: str) -> str:
     return hashlib.sha256(spelled.encode()).hexdigest()
 
 
+def _forms(text: str) -> set[str]:
+    """The canonical forms in which a licence's text is in use: whole, and without what follows its terms."""
+    whole = " ".join(canonical_lines(text))
+    terms, end, _ = whole.partition(_END)
+    return {whole, terms, terms + end}
+
+
 def known_licenses() -> list[tuple[str, str, bool]]:
     """(digest, licence, is_notice) from the texts in ``license_texts``; notices are the lines of notices.txt, after their licence's name."""
     folder = files(__package__) / "license_texts"
-    texts = [(_digest(" ".join(canonical_lines(f.read_text()))), f.name[:-4], False) for f in folder.iterdir() if f.name != "notices.txt"]
-    notices = (line.split("\t") for line in (folder / "notices.txt").read_text().splitlines())
+    texts = [(_digest(form), f.name[:-4], False) for f in folder.iterdir() if f.name != "notices.txt" for form in _forms(f.read_text("utf-8"))]
+    notices = (line.split("\t") for line in (folder / "notices.txt").read_text("utf-8").splitlines())
     return sorted(texts + [(_digest(" ".join(canonical_lines(text))), name, True) for name, text in notices])
 
 

@@ -3,6 +3,8 @@
 import io
 import os
 import random
+import re
+import textwrap
 import zipfile
 import zlib
 from collections import Counter, defaultdict
@@ -256,6 +258,28 @@ def test_every_license_text_is_found(spark):
     assert len({d for d, _, _ in known}) == len(known) and len(known) >= 20
 
 
+def test_long_licenses_are_known_as_whole_texts(spark):
+    from importlib.resources import files
+
+    names = ["Apache-2.0", "Artistic-1.0-Perl", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0",
+             "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"]
+    whole = [(files("tessera.llm") / "license_texts" / f"{n}.txt").read_text("utf-8") for n in names]
+    assert all(len(t) > 5_000 for t in whole)
+
+    def wrapped(text, width):
+        parts = text.split("\n\n")
+        return "\n\n".join(x if re.search(r"(?i)copyright (\(c\)|\[)|^\s*$", x) else textwrap.fill(" ".join(x.split()), width) for x in parts)
+
+    texts = whole + [wrapped(t, width) for width in (50, 66, 79, 10_000) for t in whole]
+    got = rows_by_id(licenses.license_scan_frame(frame(spark, texts)), "license")
+    assert [got[i][0] for i in range(len(texts))] == names * 5
+    gpl = whole[names.index("GPL-2.0")]
+    moved = gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")
+    parts = [whole[0].split("   APPENDIX:")[0], gpl.split("END OF TERMS")[0], moved, whole[0][:9_000], gpl.replace("freedom", "duty")]
+    got = rows_by_id(licenses.license_scan_frame(frame(spark, parts)), "license")
+    assert got == {0: ("Apache-2.0",), 1: ("GPL-2.0",), 2: ("GPL-2.0",), 3: (None,), 4: (None,)}
+
+
 def test_license_scan_of_table(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").collect()
     got = rows_by_id(licenses.license_scan(spark, small), "notices")
