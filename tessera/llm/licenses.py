@@ -58,19 +58,26 @@ def _digest(canonical: str) -> str:
     return hashlib.sha256(spelled.encode()).hexdigest()
 
 
-def _forms(text: str) -> set[str]:
-    """The canonical forms in which a licence's text is in use: whole, and without what follows its terms."""
+def _forms(text: str, titles: list[str]) -> set[str]:
+    """The canonical forms in which a licence's text is in use: under each title or none, and with or without what follows its terms."""
     whole = " ".join(canonical_lines(text))
-    terms, end, _ = whole.partition(_END)
-    return {whole, terms, terms + end}
+    heads = ["", *(article + " ".join(canonical_lines(t)).removeprefix("the ") + " " for t in titles for article in ("", "the "))]
+    body = whole.removeprefix(max((h for h in heads if whole.startswith(h)), key=len))
+    terms, end, _ = body.partition(_END)
+    return {head + form for head in heads for form in (body, terms, terms + end)}
 
 
 def known_licenses() -> list[tuple[str, str, bool]]:
-    """(digest, licence, is_notice) from the texts in ``license_texts``; notices are the lines of notices.txt, after their licence's name."""
+    """(digest, licence, is_notice) from the texts in ``license_texts``.
+
+    Lines of titles.txt and notices.txt are a licence's name and a title that
+    its text may stand under, or a notice of it.
+    """
     folder = files(__package__) / "license_texts"
-    texts = [(_digest(form), f.name[:-4], False) for f in folder.iterdir() if f.name != "notices.txt" for form in _forms(f.read_text("utf-8"))]
-    notices = (line.split("\t") for line in (folder / "notices.txt").read_text("utf-8").splitlines())
-    return sorted(texts + [(_digest(" ".join(canonical_lines(text))), name, True) for name, text in notices])
+    titles, notices = ([line.split("\t") for line in (folder / name).read_text("utf-8").splitlines()] for name in ("titles.txt", "notices.txt"))
+    texts = {f.name[:-4]: f.read_text("utf-8") for f in folder.iterdir() if f.name not in ("titles.txt", "notices.txt")}
+    known = [(_digest(form), name, False) for name, text in texts.items() for form in _forms(text, [t for n, t in titles if n == name])]
+    return sorted({*known, *((_digest(" ".join(canonical_lines(text))), name, True) for name, text in notices)})
 
 
 def license_scan_frame(docs: DataFrame, known: list[tuple[str, str, bool]] | None = None) -> DataFrame:

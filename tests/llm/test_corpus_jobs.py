@@ -280,6 +280,19 @@ def test_long_licenses_are_known_as_whole_texts(spark):
     assert got == {0: ("Apache-2.0",), 1: ("GPL-2.0",), 2: ("GPL-2.0",), 3: (None,), 4: (None,)}
 
 
+def test_license_files_with_and_without_titles(spark):
+    from importlib.resources import files
+
+    text = lambda name: (files("tessera.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+    line = "\n\nCopyright (c) 2020, Someone\nAll rights reserved.\n\n"
+    titled = [("MIT", "MIT License"), ("MIT", "The MIT License (MIT)"), ("MIT", "# MIT Licence"), ("ISC", "ISC License"), ("Zlib", "zlib License"),
+              ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-2-Clause", "BSD 2-Clause License"), ("0BSD", "BSD Zero Clause License"), ("MIT", "")]
+    others = [("GPL-3.0", text("GPL-3.0").split("29 June 2007")[1]), ("Apache-2.0", text("Apache-2.0").split("apache.org/licenses/", 1)[1]),
+              (None, "MIT License"), (None, "ISC License" + line + text("MIT"))]
+    got = rows_by_id(licenses.license_scan_frame(frame(spark, [title + line + text(name) for name, title in titled] + [t for _, t in others])), "license")
+    assert [got[i][0] for i in range(len(got))] == [name for name, _ in titled + others]
+
+
 def test_license_scan_of_table(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").collect()
     got = rows_by_id(licenses.license_scan(spark, small), "notices")
