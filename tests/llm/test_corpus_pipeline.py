@@ -1,6 +1,7 @@
 """The stages from raw documents to packed sequences.  All texts are made up for the tests."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 from corpora import frame, odd_texts
@@ -32,6 +33,25 @@ def test_stages_keep_what_they_should(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == packed.count()
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_documents(spark, small):
+    rng = random.Random(8)
+    a, b, c, d, e, f = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(6))
+    near = a + " more"
+    rows = [(None, a), (None, a), (None, b), (3, near), (5, c), (5, c), (5, d), (7, d), (8, e), (9, e), (None, e), (5, f), (None, None)]
+    docs = spark.createDataFrame([(i, t, "web", n) for n, (i, t) in enumerate(rows)], "doc_id bigint, text string, source string, count int")
+    stage = dict(corpus_pipeline.STAGES)
+    kept = lambda df: Counter((r.doc_id, r.text) for r in df.collect())
+
+    single = stage["remove_copies"](spark, docs, small)
+    assert single.columns == docs.columns
+    assert kept(single) == Counter([(None, a), (None, b), (3, near), (5, c), (7, d), (9, e), (5, f), (None, None)])
+    apart = stage["remove_near_copies"](spark, single, small)
+    assert kept(apart) == Counter([(None, b), (3, near), (5, c), (7, d), (9, e), (5, f), (None, None)])
+    assert kept(stage["remove_near_copies"](spark, docs, small)) == Counter([(None, b), (3, near), (5, c), (5, d), (8, e), (5, f), (None, None)])
+    uses = Counter(r["count"] for r in stage["mix_sources"](spark, docs.where("text is not null"), small).collect())
+    assert uses == Counter(range(len(rows) - 1))
+
+
 def test_stages_take_odd_and_no_rows(spark, small):
     for docs in (frame(spark, odd_texts()), frame(spark, odd_texts()).limit(0)):
         for name, stage in corpus_pipeline.STAGES:
