@@ -15,6 +15,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -112,12 +113,11 @@ class WordAligner:
         """The numbers of all words of the texts in a row, and how many each text has; an empty text has none."""
         if len(self.number) > REMEMBERED:
             self.clear()
-        numbers, new = self.number([t for t in texts if t])
+        numbers, new = self.number(texts)
         if new:
             self._learn(new)
-        found = iter(numbers)
-        sizes = np.array([len(next(found)) if t else 0 for t in texts], dtype=np.int64)
-        return np.fromiter((n for one in numbers for n in one), dtype=np.int64, count=int(sizes.sum())), sizes
+        sizes = np.array([len(one) for one in numbers], dtype=np.int64)
+        return np.fromiter(chain.from_iterable(numbers), dtype=np.int64, count=int(sizes.sum())), sizes
 
 
 @lru_cache(maxsize=1)

@@ -23,50 +23,51 @@ from pyspark.sql import functions as F
 from ..sources.store import materialize
 from ..sources.tables import read_table
 from .common import rank_within
+from .tokens import Numbered, byte_level_tokens, plain, unit_ids
 
 SEQUENCE_TOKENS = 2048
 #: Groups of long lengths; more groups round less and take longer to plan.
 GROUPS = 96
 #: Lengths above this share of a sequence are long.
 LONG_SHARE = 1 / 8
-#: Distinct stretches of text whose ids a Python worker remembers.
+#: Distinct words whose ids a Python worker remembers.
 REMEMBERED = 1_000_000
 
 
 class TokenBytes:
     """Token ids of texts as little-endian 32-bit numbers.
 
-    Byte-level BPE never merges across a single space that follows a printed
-    character, so a text is cut there and the ids of each stretch are looked
-    up; only new stretches reach the tokenizer.
+    All words but a text's first have a space before them, and their ids are
+    remembered.  Texts that hold one of the tokenizer's own marks, or white
+    space beside their first space, go to the tokenizer as they are.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _stretches(self, text: str) -> list[str]:
-        parts = text.split(" ")
-        out, held = [parts[0]], not parts[0] or parts[0][-1].isspace()
-        for part in parts[1:]:
-            if held or not part or part[0].isspace():
-                out[-1] += " " + part
-            else:
-                out.append(" " + part)
-            held = not part or part[-1].isspace()
-        return out
+        self.marks = [mark.content for mark in self.tokenizer.get_added_tokens_decoder().values()]
+        self.opens = np.array([token.startswith(b" ") for token in byte_level_tokens(self.tokenizer)])
+        self.number, self.known = Numbered(), []
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        cut = [self._stretches(t) for t in texts]
-        new = list(set().union(*cut).difference(self.known))
-        for s, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[s] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+        if len(self.number) > REMEMBERED:
+            self.number, self.known = Numbered(), []
+        heads, rests = [], []
+        for text in texts:
+            head, _, rest = text.partition(" ")
+            cut = rest and plain(head) and not rest[0].isspace() and not any(mark in text for mark in self.marks)
+            heads.append(head if cut else text)
+            rests.append(rest if cut else "")
+        numbers, new = self.number(rests)
+        ids, sizes = unit_ids(new, lambda found: self._ids([" " + text for text in found]), self.opens)
+        ends = 4 * np.cumsum(sizes)
+        data = ids.astype("<u4").tobytes()
+        self.known += [data[a:z] for a, z in zip((ends - 4 * sizes).tolist(), ends.tolist())]
+        return [np.array(head, dtype="<u4").tobytes() + b"".join(map(self.known.__getitem__, rest)) for head, rest in zip(self._ids(heads), numbers)]
 
 
 @lru_cache(maxsize=1)
@@ -84,8 +85,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TO
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         coder = _coder(tokenizer_file)
         for b in batches:
-            for at in range(0, len(b), 64):
-                part = b.iloc[at:at + 64]
+            for at in range(0, len(b), 512):
+                part = b.iloc[at:at + 512]
                 out = []
                 for doc_id, ids in zip(part["doc_id"], coder.encode([t or "" for t in part["text"]])):
                     ids += b"\0\0\0\0"

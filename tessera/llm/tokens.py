@@ -16,7 +16,8 @@ import numpy as np
 JOINED = 2048
 
 
-def _plain(part: str) -> bool:
+def plain(part: str) -> bool:
+    """Whether a part of a text begins and ends with a printed character."""
     return bool(part) and not part[0].isspace() and not part[-1].isspace()
 
 
@@ -43,20 +44,27 @@ class Numbered:
     def __len__(self) -> int:
         return len(self.words) + len(self.others)
 
+    def _add(self, found: dict[str, int], unit: str, new: list[str]) -> int:
+        if unit not in found:
+            found[unit] = len(self)
+            new.append(unit)
+        return found[unit]
+
     def __call__(self, texts: Iterable[str]) -> tuple[list[list[int]], list[str]]:
-        """The units' numbers for each text, and the units that are new, in the order of their numbers."""
+        """The units' numbers for each text, none for an empty one, and the units that are new, in the order of their numbers."""
         out, new = [], []
         for text in texts:
-            numbers = [*map(self.words.get, text.split(" "))]
-            if None in numbers:
-                numbers = []
-                for unit in units(text):
-                    # a unit with white space at an edge is no word: a split at every space may find it where it is glued to others
-                    held = self.words if _plain(unit) and " " not in unit else self.others
-                    if unit not in held:
-                        held[unit] = len(self)
-                        new.append(unit)
-                    numbers.append(held[unit])
+            parts = text.split(" ") if text else []
+            numbers = [*map(self.words.get, parts)]
+            unknown = [part for part, n in zip(parts, numbers) if n is None] if None in numbers else []
+            if all(map(plain, unknown)):
+                if unknown:
+                    for part in unknown:
+                        self._add(self.words, part, new)
+                    numbers = [*map(self.words.__getitem__, parts)]
+            else:
+                # white space next to a space: only units without any at their edges are words, as a split at every space finds them
+                numbers = [self._add(self.words if plain(unit) and " " not in unit else self.others, unit, new) for unit in units(text)]
             out.append(numbers)
         return out, new
 
@@ -68,21 +76,28 @@ def unit_ids(found: Sequence[str], encode: Callable[[list[str]], Iterable[Sequen
     true for the ids of tokens that begin with one.  Words are encoded
     together and told apart by these; units holding a space are encoded alone.
     """
-    ids: list[np.ndarray] = [np.zeros(0, dtype=np.int32)] * len(found)
     words = [i for i, unit in enumerate(found) if " " not in unit]
     alone = [i for i, unit in enumerate(found) if " " in unit]
     batches = [words[at:at + JOINED] for at in range(0, len(words), JOINED)]
-    for batch, got in zip(batches, encode([" ".join(found[i] for i in batch) for batch in batches])):
+    places, ids, sizes = [], [], []
+    for batch, got in zip(batches, encode([" ".join([found[i] for i in batch]) for batch in batches])):
         got = np.asarray(got, dtype=np.int32)
         starts = np.flatnonzero(opens[got])
         if len(starts) == len(batch):
-            for i, part in zip(batch, np.split(got, starts[1:])):
-                ids[i] = part
+            places.append(batch)
+            ids.append(got)
+            sizes.append(np.diff(starts, append=len(got)))
         else:
             alone += batch
     for i, got in zip(alone, encode([found[i] for i in alone])):
-        ids[i] = np.asarray(got, dtype=np.int32)
-    return np.concatenate([np.zeros(0, dtype=np.int32), *ids]), np.array([len(x) for x in ids], dtype=np.int64)
+        places.append([i])
+        ids.append(np.asarray(got, dtype=np.int32))
+        sizes.append([len(got)])
+    if not ids:
+        return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
+    order, flat, lengths = np.argsort(np.concatenate(places)), np.concatenate(ids), np.concatenate(sizes).astype(np.int64)
+    starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+    return flat[np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(len(flat))], lengths
 
 
 def byte_level_tokens(tokenizer) -> list[bytes]:

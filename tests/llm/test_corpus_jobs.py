@@ -90,8 +90,9 @@ def test_tokens_equal_the_tokenizer():
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     texts = [t or "" for t in odd_texts()] + [" a  b\n c \n\n d\t e", "  x", "x  ", "  a  b", "it's we'll 12 3<|endoftext|> 4", "a \x1c b", " ", "\n a"]
+    texts += ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y z", " lead", "a  b c", "a \nb", "one two", "one\n two three"]
+    assert plain.encode(texts[-7], add_special_tokens=False).ids == [50256]
     got = packing.TokenBytes(TOKENIZER).encode(texts)
     for text, ids in zip(texts, got):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text[:80]
@@ -101,7 +102,6 @@ def check_packed(rows, docs, capacity):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
