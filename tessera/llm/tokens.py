@@ -13,12 +13,12 @@ from collections.abc import Callable, Iterable, Sequence
 import numpy as np
 
 #: Units that are joined into one text for the tokenizer.
-JOINED = 2048
+JOINED = 64
 
 
 def plain(part: str) -> bool:
     """Whether a part of a text begins and ends with a printed character."""
-    return bool(part) and not part[0].isspace() and not part[-1].isspace()
+    return part != "" and part.strip() == part
 
 
 def units(text: str) -> list[str]:
@@ -56,13 +56,12 @@ class Numbered:
         for text in texts:
             parts = text.split(" ") if text else []
             numbers = [*map(self.words.get, parts)]
-            unknown = [part for part, n in zip(parts, numbers) if n is None] if None in numbers else []
-            if all(map(plain, unknown)):
-                if unknown:
-                    for part in unknown:
-                        self._add(self.words, part, new)
-                    numbers = [*map(self.words.__getitem__, parts)]
-            else:
+            unknown = dict.fromkeys([part for part, n in zip(parts, numbers) if n is None]) if None in numbers else {}
+            if unknown and all(map(plain, unknown)):
+                self.words.update(zip(unknown, range(len(self), len(self) + len(unknown))))
+                new += unknown
+                numbers = [*map(self.words.__getitem__, parts)]
+            elif unknown:
                 # white space next to a space: only units without any at their edges are words, as a split at every space finds them
                 numbers = [self._add(self.words if plain(unit) and " " not in unit else self.others, unit, new) for unit in units(text)]
             out.append(numbers)
