@@ -28,9 +28,9 @@ from ..sources.tables import read_table
 from .tokens import Numbered, byte_level_tokens, piece_tokens, unit_ids
 
 #: Characters of text in a block, unless one text alone has more.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 #: Words whose alignment a Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Both ids of a pair in one number: the first tokenizer's id times this, plus the second's.
 PAIR = 1 << 20
 
