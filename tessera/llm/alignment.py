@@ -133,35 +133,53 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
-_BLOCK = ("block string, doc_id array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, n_links array<bigint>, groups_sha256 array<string>,"
-          " words array<int>, links array<int>, link_sizes array<int>, word_sizes array<int>, pairs array<bigint>, pair_counts array<bigint>")
+#: What a row of a block is, in the order in which they are needed: pairs of ids, words made of pairs, and documents made of words.
+PAIRS, WORDS, DOCUMENTS = range(3)
+#: Pairs or words in one row.
+ROW_ITEMS = 4096
+_COUNTS = ("n_a", "n_b", "n_groups", "n_links")
+_ROW = pa.schema([("block", pa.string()), ("kind", pa.int32()), ("place", pa.int32()), ("doc_id", pa.int64()), *((c, pa.int64()) for c in _COUNTS),
+                  ("groups_sha256", pa.string()), ("parts", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64()))])
+_ROW_TYPE = ("block string, kind int, place int, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string,"
+             " parts array<bigint>, sizes array<bigint>")
 
 
-def _block(aligner: WordAligner, doc_ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
-    """One row for a block of documents: their results so far, their words by number, and each word's pairs by number."""
+def _rows(block: str, kind: int, **columns: pa.Array) -> pa.RecordBatch:
+    n = len(next(iter(columns.values())))
+    columns |= {"block": pa.repeat(block, n), "kind": pa.repeat(pa.scalar(kind, pa.int32()), n), "place": pa.array(np.arange(n, dtype=np.int32))}
+    return pa.RecordBatch.from_arrays([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(n, f.type) for f in _ROW], schema=_ROW)
+
+
+def _cut(values: np.ndarray, sizes: np.ndarray | None = None) -> pa.ListArray:
+    """Items in lists of ``ROW_ITEMS``; with ``sizes``, an item is so many of the values."""
+    ends = np.append(np.arange(0, len(values) if sizes is None else len(sizes), ROW_ITEMS), len(values) if sizes is None else len(sizes))
+    return _lists(np.diff(ends if sizes is None else np.append(0, np.cumsum(sizes))[ends]), pa.array(values))
+
+
+def _block(aligner: WordAligner, doc_ids: pa.Array, texts: list[str]) -> Iterator[pa.RecordBatch]:
+    """A block's documents with their words by number, its words with their pairs by number, and its pairs with their counts."""
     numbers, sizes = aligner(texts)
     valid = _sums(~aligner.table["valid"].to_numpy(zero_copy_only=False)[numbers], sizes) == 0
     numbers, sizes = numbers[np.repeat(valid, sizes)], np.where(valid, sizes, 0)
     written = aligner.table["groups"].combine_chunks().take(pa.array(numbers))
     at, text = np.frombuffer(written.buffers()[1], np.int32)[:len(numbers) + 1] if len(numbers) else np.zeros(1, np.int32), memoryview(written.buffers()[2] or b"")
-    ends = np.cumsum(sizes)
-    digests = [hashlib.sha256(text[at[z - n]:at[z] - 1]).hexdigest() if n else "" for z, n in zip(ends, sizes)]
+    digests = [hashlib.sha256(text[at[z - n]:at[z] - 1]).hexdigest() if n else "" for z, n in zip(np.cumsum(sizes), sizes)]
     words, numbers, times = np.unique(numbers, return_inverse=True, return_counts=True)
     own = aligner.table.take(pa.array(words)).combine_chunks()
     links = own["links"].combine_chunks()
     link_sizes, parents = pc.list_value_length(links).to_numpy(), pc.list_parent_indices(links).to_numpy()
     pairs = pc.dictionary_encode(links.flatten())
-    codes = pairs.indices
-    counts = pa.table({"pair": codes, "n": times[parents]}).group_by("pair").aggregate([("n", "sum")]).sort_by("pair")
-    per_doc = {c: _sums(own[c].to_numpy()[numbers], sizes) for c in ("n_a", "n_b", "n_groups")} | {"n_links": _sums(link_sizes[numbers], sizes)}
-    row = {"block": uuid.uuid4().hex, "doc_id": doc_ids, **per_doc, "groups_sha256": digests, "words": numbers.astype(np.int32), "links": codes,
-           "link_sizes": link_sizes, "word_sizes": sizes.astype(np.int32), "pairs": pairs.dictionary, "pair_counts": counts["n_sum"].combine_chunks()}
-    columns = [pa.array([v]) if isinstance(v, str) else _lists([len(v)], v if isinstance(v, pa.Array) else pa.array(v)) for v in row.values()]
-    return pa.RecordBatch.from_arrays(columns, names=list(row))
+    counts = pa.table({"pair": pairs.indices, "n": times[parents]}).group_by("pair").aggregate([("n", "sum")]).sort_by("pair")
+    per_word = {c: own[c].to_numpy() for c in _COUNTS[:3]} | {"n_links": link_sizes}
+    block = uuid.uuid4().hex
+    yield _rows(block, PAIRS, parts=_cut(pairs.dictionary.to_numpy()), sizes=_cut(counts["n_sum"].to_numpy()))
+    yield _rows(block, WORDS, parts=_cut(pairs.indices.to_numpy(), link_sizes), sizes=_cut(link_sizes))
+    yield _rows(block, DOCUMENTS, doc_id=doc_ids, groups_sha256=pa.array(digests, pa.string()), parts=_lists(sizes, pa.array(numbers)),
+                **{c: pa.array(_sums(values[numbers], sizes)) for c, values in per_word.items()})
 
 
 def aligned_blocks(docs: DataFrame, first_file: str, second_file: str) -> DataFrame:
-    """Blocks of documents with all that depends on the documents alone, one row each."""
+    """Blocks of documents with all that depends on the documents alone, in rows for pairs, words and documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(first_file, second_file)
         for batch in batches:
@@ -169,22 +187,35 @@ def aligned_blocks(docs: DataFrame, first_file: str, second_file: str) -> DataFr
             blocks = np.cumsum(pc.utf8_length(texts).to_numpy()) // BLOCK_CHARS
             starts = np.flatnonzero(np.diff(blocks, prepend=-1))
             for a, z in zip(starts, [*starts[1:], len(texts)]):
-                yield _block(aligner, batch["doc_id"].slice(a, z - a), texts.slice(a, z - a).to_pylist())
+                yield from _block(aligner, batch["doc_id"].slice(a, z - a), texts.slice(a, z - a).to_pylist())
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, _BLOCK)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, _ROW_TYPE)
 
 
 def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document of the blocks, with its links' counts looked up in the block's pairs."""
+    """A row for each document, with its links' totals: those of a block's pairs, added up by word and then by document.
+
+    The rows of a block follow each other: pairs, which have their total in
+    ``parts`` and in ``sizes`` whether it is the best, then words, then documents.
+    """
+    block, of_pairs, of_words = None, [], []
     for batch in batches:
-        for i in range(len(batch)):
-            row = batch.slice(i, 1)
-            values = {c: row[c].flatten() for c in row.schema.names if c != "block"}
-            codes, word, doc = (values[c].to_numpy() for c in ("links", "words", "word_sizes"))
-            sums = [_sums(_sums(values[c].to_numpy(zero_copy_only=False)[codes], values["link_sizes"].to_numpy())[word], doc) for c in ("best", "totals")]
-            named = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
-            yield pa.RecordBatch.from_arrays([values[c] for c in named] + [pa.array(s) for s in sums] + [values["groups_sha256"]],
-                                             names=[*named, "n_best", "count_sum", "groups_sha256"])
+        keys = batch.select(["block", "kind"]).to_pandas()
+        starts = np.flatnonzero((keys != keys.shift()).any(axis=1))
+        for a, z in zip(starts, [*starts[1:], len(batch)]):
+            rows, kind = batch.slice(a, z - a), keys["kind"][a]
+            if keys["block"][a] != block:
+                block, of_pairs, of_words = keys["block"][a], [], []
+            parts, sizes = rows["parts"].flatten().to_numpy(), rows["sizes"].flatten().to_numpy()
+            if kind == PAIRS:
+                of_pairs.append(np.stack([sizes, parts]))
+            elif kind == WORDS:
+                of_words.append([_sums(values[parts], sizes) for values in np.concatenate(of_pairs, axis=1)])
+            else:
+                words = np.concatenate(of_words, axis=1) if of_words else np.zeros((2, 0), np.int64)
+                best, total = (pa.array(_sums(values[parts], pc.list_value_length(rows["parts"]).to_numpy())) for values in words)
+                yield pa.RecordBatch.from_arrays([rows[c] for c in ("doc_id", *_COUNTS)] + [best, total, rows["groups_sha256"]],
+                                                 names=["doc_id", *_COUNTS, "n_best", "count_sum", "groups_sha256"])
 
 
 def align_tokenizers_frame(docs: DataFrame, first_file: str, second_file: str) -> DataFrame:
@@ -200,14 +231,15 @@ def align_tokenizers_frame(docs: DataFrame, first_file: str, second_file: str) -
     no rows give no rows.
     """
     blocks = materialize(aligned_blocks(docs, first_file, second_file), "aligned")
-    held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "pair_counts")).alias("at", "pair")).select("block", "at", "pair.*")
-    totals = held.groupBy("pairs").agg(F.sum("pair_counts").alias("total"))
-    best = F.col("total") == F.max("total").over(Window.partitionBy(F.col("pairs") % PAIR))
-    back = held.join(totals.withColumn("best", best.cast("bigint")), "pairs").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "total", "best"))).alias("found"))
-    with_totals = blocks.join(back, "block", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "words", "links", "link_sizes", "word_sizes",
-        F.coalesce("found.total", F.array().cast("array<bigint>")).alias("totals"), F.coalesce("found.best", F.array().cast("array<bigint>")).alias("best"))
-    return with_totals.mapInArrow(_scores, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string")
+    held = blocks.where(F.col("kind") == PAIRS).select("block", "place", F.posexplode(F.arrays_zip("parts", "sizes")).alias("at", "pair"))
+    held = held.select("block", "place", "at", F.col("pair.parts").alias("pair"), F.col("pair.sizes").alias("n"))
+    totals = held.groupBy("pair").agg(F.sum("n").alias("total"))
+    totals = totals.withColumn("best", (F.col("total") == F.max("total").over(Window.partitionBy(F.col("pair") % PAIR))).cast("bigint"))
+    found = held.join(totals, "pair").groupBy("block", "place").agg(F.sort_array(F.collect_list(F.struct("at", "total", "best"))).alias("found"))
+    pairs = found.select("block", F.lit(PAIRS).alias("kind"), "place", F.col("found.total").alias("parts"), F.col("found.best").alias("sizes"))
+    rows = blocks.where(F.col("kind") != PAIRS).unionByName(pairs, allowMissingColumns=True)
+    return rows.repartition("block").sortWithinPartitions("block", "kind", "place").mapInArrow(
+        _scores, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string")
 
 
 def align_tokenizers(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -67,7 +67,7 @@ ODD = ["a  b", "a   b \n c", " lead", "trail ", "\n", "x\n y", "x \ny", "tab\t\t
        "漢字かな 😀👩‍👩‍👧 ß", "x" * 5000, "don't stop, 12345 67", "\r\n\r\n a\r", "i \xa0 j", "\u0085 k"]
 
 
-def test_matches_plain_version(spark, tokenizers, monkeypatch):
+def test_matches_plain_version(spark, tokenizers):
     texts = odd_texts() + ODD
     want = plain_version(tokenizers, texts)
     got = alignment.align_tokenizers_frame(frame(spark, texts).repartition(3), *FILES)
@@ -89,7 +89,7 @@ def test_small_blocks_and_forgotten_words_change_nothing(tokenizers, monkeypatch
     import pyarrow as pa
     texts = [t or "" for t in odd_texts()] + ODD
     aligner = alignment.WordAligner(*FILES)
-    digests = lambda part: alignment._block(aligner, pa.array(range(len(part))), part)["groups_sha256"][0].as_py()
+    digests = lambda part: [*alignment._block(aligner, pa.array(range(len(part))), part)][-1]["groups_sha256"].to_pylist()
     whole = digests(texts)
     monkeypatch.setattr(alignment, "REMEMBERED", 10)
     assert [d for t in texts for d in digests([t])] == whole
