@@ -139,9 +139,10 @@ PAIRS, WORDS, DOCUMENTS = range(3)
 ROW_ITEMS = 4096
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _ROW = pa.schema([("block", pa.string()), ("kind", pa.int32()), ("place", pa.int32()), ("doc_id", pa.int64()), *((c, pa.int64()) for c in _COUNTS),
-                  ("groups_sha256", pa.string()), ("parts", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64()))])
+                  ("groups_sha256", pa.string()), ("pairs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
+                  ("parts", pa.list_(pa.int32())), ("sizes", pa.list_(pa.int32()))])
 _ROW_TYPE = ("block string, kind int, place int, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string,"
-             " parts array<bigint>, sizes array<bigint>")
+             " pairs array<bigint>, counts array<bigint>, parts array<int>, sizes array<int>")
 
 
 def _rows(block: str, kind: int, **columns: pa.Array) -> pa.RecordBatch:
@@ -172,7 +173,7 @@ def _block(aligner: WordAligner, doc_ids: pa.Array, texts: list[str]) -> Iterato
     counts = pa.table({"pair": pairs.indices, "n": times[parents]}).group_by("pair").aggregate([("n", "sum")]).sort_by("pair")
     per_word = {c: own[c].to_numpy() for c in _COUNTS[:3]} | {"n_links": link_sizes}
     block = uuid.uuid4().hex
-    yield _rows(block, PAIRS, parts=_cut(pairs.dictionary.to_numpy()), sizes=_cut(counts["n_sum"].to_numpy()))
+    yield _rows(block, PAIRS, pairs=_cut(pairs.dictionary.to_numpy()), counts=_cut(counts["n_sum"].to_numpy()))
     yield _rows(block, WORDS, parts=_cut(pairs.indices.to_numpy(), link_sizes), sizes=_cut(link_sizes))
     yield _rows(block, DOCUMENTS, doc_id=doc_ids, groups_sha256=pa.array(digests, pa.string()), parts=_lists(sizes, pa.array(numbers)),
                 **{c: pa.array(_sums(values[numbers], sizes)) for c, values in per_word.items()})
@@ -196,7 +197,7 @@ def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each document, with its links' totals: those of a block's pairs, added up by word and then by document.
 
     The rows of a block follow each other: pairs, which have their total in
-    ``parts`` and in ``sizes`` whether it is the best, then words, then documents.
+    ``counts`` and in ``pairs`` whether it is the best, then words, then documents.
     """
     block, of_pairs, of_words = None, [], []
     for batch in batches:
@@ -206,9 +207,9 @@ def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, kind = batch.slice(a, z - a), keys["kind"][a]
             if keys["block"][a] != block:
                 block, of_pairs, of_words = keys["block"][a], [], []
-            parts, sizes = rows["parts"].flatten().to_numpy(), rows["sizes"].flatten().to_numpy()
+            pairs, counts, parts, sizes = (rows[c].flatten().to_numpy() for c in ("pairs", "counts", "parts", "sizes"))
             if kind == PAIRS:
-                of_pairs.append(np.stack([sizes, parts]))
+                of_pairs.append(np.stack([pairs, counts]))
             elif kind == WORDS:
                 of_words.append([_sums(values[parts], sizes) for values in np.concatenate(of_pairs, axis=1)])
             else:
@@ -231,12 +232,12 @@ def align_tokenizers_frame(docs: DataFrame, first_file: str, second_file: str) -
     no rows give no rows.
     """
     blocks = materialize(aligned_blocks(docs, first_file, second_file), "aligned")
-    held = blocks.where(F.col("kind") == PAIRS).select("block", "place", F.posexplode(F.arrays_zip("parts", "sizes")).alias("at", "pair"))
-    held = held.select("block", "place", "at", F.col("pair.parts").alias("pair"), F.col("pair.sizes").alias("n"))
+    held = blocks.where(F.col("kind") == PAIRS).select("block", "place", F.posexplode(F.arrays_zip("pairs", "counts")).alias("at", "pair"))
+    held = held.select("block", "place", "at", F.col("pair.pairs").alias("pair"), F.col("pair.counts").alias("n"))
     totals = held.groupBy("pair").agg(F.sum("n").alias("total"))
     totals = totals.withColumn("best", (F.col("total") == F.max("total").over(Window.partitionBy(F.col("pair") % PAIR))).cast("bigint"))
     found = held.join(totals, "pair").groupBy("block", "place").agg(F.sort_array(F.collect_list(F.struct("at", "total", "best"))).alias("found"))
-    pairs = found.select("block", F.lit(PAIRS).alias("kind"), "place", F.col("found.total").alias("parts"), F.col("found.best").alias("sizes"))
+    pairs = found.select("block", F.lit(PAIRS).alias("kind"), "place", F.col("found.total").alias("counts"), F.col("found.best").alias("pairs"))
     rows = blocks.where(F.col("kind") != PAIRS).unionByName(pairs, allowMissingColumns=True)
     return rows.repartition("block").sortWithinPartitions("block", "kind", "place").mapInArrow(
         _scores, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string")
