@@ -13,7 +13,9 @@ is lost, and no group is expanded into all of its pairs.
 Texts with a long passage in common may fill a table without being similar.
 Such a table is split by rare shingles: two sets that overlap enough share one
 of their rarest, however the rest is ordered, so only texts with a rare shingle
-in common are compared.
+in common are compared, and only if their parity sketches allow it: every
+shingle flips one bit of a set's sketch, so two sets differ in at least as many
+shingles as their sketches do in bits.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ CROWDED = 16
 AT_A_TIME = 1024
 #: Shingles are counted by this many bits of their hashes; the counts (8 MB) are sent to all executors.
 COUNT_BITS = 20
+#: 64-bit words in a parity sketch.
+SKETCH = 16
 _FACTORS = mix(np.arange(1, 2 * HALVES * MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -46,6 +50,12 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     return np.unique(shingle_hashes(word_hashes((text or "").encode().lower()), size))
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 64 * ``SKETCH`` hash values, a bit that tells whether an odd number of shingles have it."""
+    odd = np.bincount((mix(shingles) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _minima(shingles: np.ndarray) -> np.ndarray:
     least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 4096):
@@ -140,7 +150,7 @@ def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(key, doc_id, n, first): the rarest shingles of each text, so many that sets overlapping by ``percent`` share one.
+    """(key, doc_id, n, first, sketch): the rarest shingles of each text, so many that sets overlapping by ``percent`` share one.
 
     Sets of a and b shingles, a <= b, that overlap by the share p of their union
     have p * b and 2 * p / (1 + p) * a shingles in common at least.  So in an
@@ -160,10 +170,11 @@ def _rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 order = np.lexsort((found, times))[:n - -(-percent * n // 100) + 1]
                 first = np.arange(len(order)) <= n - -(-2 * percent * n // (100 + percent))
                 shared = times[order] > 1
-                rows += [(k, doc_id, n, f) for k, f in zip(found[order[shared]].astype(np.int64), first[shared])]
-            yield pd.DataFrame(rows, columns=["key", "doc_id", "n", "first"])
+                sketch = parity_sketch(found)
+                rows += [(k, doc_id, n, f, sketch) for k, f in zip(found[order[shared]].astype(np.int64), first[shared])]
+            yield pd.DataFrame(rows, columns=["key", "doc_id", "n", "first", "sketch"])
 
-    return texts.select("doc_id", "text").mapInPandas(rarest, "key bigint, doc_id bigint, n bigint, first boolean")
+    return texts.select("doc_id", "text").mapInPandas(rarest, "key bigint, doc_id bigint, n bigint, first boolean, sketch array<bigint>")
 
 
 def _open_tables(members: DataFrame, known: DataFrame) -> DataFrame:
@@ -188,7 +199,9 @@ def _components(keys: DataFrame, sizes: DataFrame, texts: DataFrame, size: int,
     members = materialize(keys.join(heads, "key").where("doc_id <> head"), "tables")
     pairs = members.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
     texts = materialize(texts.join(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"), "doc_id", "left_semi"), "candidates")
-    members, known, turn = members.select("key", "doc_id", F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("first")), None, 0
+    members = members.select("key", "doc_id", F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("first"), F.lit(None).cast("array<bigint>").alias("sketch"))
+    apart = " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(SKETCH))
+    known, turn = None, 0
     while True:
         links = _similar(materialize(_possible(pairs, sizes, percent), "pairs"), texts, size, percent)
         known = connected_components(materialize(links if known is None else links.union(known), "links"))
@@ -207,7 +220,8 @@ def _components(keys: DataFrame, sizes: DataFrame, texts: DataFrame, size: int,
         a, b = held.where("leads").alias("a"), held.alias("b")
         smaller_first = "(a.first or a.n > b.n) and (b.first or b.n > a.n)"
         near_sizes = f"least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent}"
-        pairs = a.join(b, F.expr(f"a.key = b.key and a.component <> b.component and {smaller_first} and {near_sizes}")).select(
+        near_sketches = f"coalesce({apart}, 0) * {100 + percent} <= (a.n + b.n) * {100 - percent}"
+        pairs = a.join(b, F.expr(f"a.key = b.key and a.component <> b.component and {smaller_first} and {near_sizes} and {near_sketches}")).select(
             F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
         members = held.where((F.col("size") > at_a_time) & ~F.col("leads")).select(*members.columns)
 

@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 
 import duckdb
+import numpy as np
 import pytest
 from corpora import frame, odd_texts, rows_by_id, sha, words
 
@@ -203,3 +204,33 @@ def test_missing_and_shared_ids(spark, job):
     double = docs.union(docs).union(frame(spark, ["a"], first=1)).union(docs.selectExpr("cast(null as bigint) doc_id", *docs.columns[1:]))
     assert sorted(map(str, JOBS[job](double).collect())) == sorted(map(str, JOBS[job](docs).collect()))
     assert JOBS[job](docs.limit(0)).count() == 0
+
+
+def test_parity_sketches_differ_in_no_more_bits_than_sets():
+    rng = np.random.default_rng(4)
+    for size, changed in ((5, 3), (200, 20), (3_000, 900)):
+        a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        b = np.concatenate([a[changed:], rng.integers(0, 1 << 63, changed, dtype=np.uint64)])
+        bits = [np.unpackbits(near_dedup.parity_sketch(s).view(np.uint8)) for s in (a, b)]
+        assert 0 < (bits[0] != bits[1]).sum() <= 2 * changed
+
+
+def test_compared_pairs_grow_with_the_group_and_not_with_its_square(spark, monkeypatch):
+    rng, compared = np.random.default_rng(8), []
+    base, possible = [f"w{i}" for i in range(200)], near_dedup._possible
+
+    def counted(pairs, *rest):
+        compared[-1] += pairs.count()
+        return possible(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_possible", counted)
+    for n in (300, 1_500):
+        texts = []
+        for _ in range(n):
+            words = list(base)
+            for i in rng.integers(0, 200, rng.integers(0, 13)):
+                words[i] = f"x{rng.integers(1 << 40)}"
+            texts.append(" ".join(words))
+        compared.append(0)
+        near_dedup.near_duplicates_frame(frame(spark, texts)).count()
+    assert compared[1] / 1_500 <= 1.5 * compared[0] / 300, compared
