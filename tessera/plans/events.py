@@ -136,8 +136,8 @@ FROM l WHERE p = 1 AND lastm IS NOT NULL GROUP BY 1
 """
 
 
-def aggregate_dividends_frame(daily: DataFrame, events: DataFrame) -> DataFrame:
-    """Market-wide dividend dollars by type each month, trailing yield and yearly growth."""
+def monthly_dividends(daily: DataFrame, events: DataFrame) -> DataFrame:
+    """Market-wide distributions in dollars by type (ordinary, liquidation, merger) for every month with any."""
     d = distributions(events)
     mb = lambda c: F.year(c) * 12 + F.month(c)
     j = asof_join(d, daily.select("permno", "date", "shrout"), ["permno"], [F.col("exdt")], [F.col("date")],
@@ -146,10 +146,15 @@ def aggregate_dividends_frame(daily: DataFrame, events: DataFrame) -> DataFrame:
     dollars = F.col("divamt") * F.col("_shrout") * 1000.0
     cd = F.col("distcd")
     liq = (cd >= 2000) & (cd <= 2999) & ((cd % 10 == 2) | (cd % 10 == 8))
-    m = (j.groupBy(month_start("exdt").alias("month"))
-         .agg(F.sum(F.when((cd >= 1000) & (cd <= 1999), dollars)).alias("ordinary"),
-              F.sum(F.when(liq, dollars)).alias("liquidation"),
-              F.sum(F.when((cd >= 3000) & (cd <= 3400), dollars)).alias("merger")))
+    return (j.groupBy(month_start("exdt").alias("month"))
+            .agg(F.sum(F.when((cd >= 1000) & (cd <= 1999), dollars)).alias("ordinary"),
+                 F.sum(F.when(liq, dollars)).alias("liquidation"),
+                 F.sum(F.when((cd >= 3000) & (cd <= 3400), dollars)).alias("merger")))
+
+
+def aggregate_dividends_frame(daily: DataFrame, events: DataFrame) -> DataFrame:
+    """Market-wide dividend dollars by type each month, trailing yield and yearly growth."""
+    m = monthly_dividends(daily, events)
     # one row per month: a market-wide series, so the window below is small
     mi = month_index("month")
     w = Window.orderBy(mi)

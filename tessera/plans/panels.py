@@ -1,7 +1,6 @@
 """Panel construction and cross-sectional reports: series spliced from
-overlapping sources, indices rebuilt from dated membership, Brinson
-attribution of a portfolio against a benchmark, and crisis frequencies by
-credit- and price-growth cells.
+overlapping sources, indices rebuilt from dated membership, and Brinson
+attribution of a portfolio against a benchmark.
 """
 
 from __future__ import annotations
@@ -176,60 +175,3 @@ def brinson_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     bench = s.select("month", "permno", "sector", "ret", (F.col("w") / F.sum("w").over(tot)).alias("weight"))
     port = s.select("month", "permno", "sector", "ret", (1.0 / F.count(F.lit(1)).over(tot)).alias("weight"))
     return brinson_frame(port, bench)
-
-
-# --------------------------------------------------------------------------- #
-# Crisis frequencies
-# --------------------------------------------------------------------------- #
-
-def crisis_probabilities_frame(monthly: DataFrame, horizon: int = 3, crash: float = -0.3,
-                               growth_years: int = 3) -> DataFrame:
-    """Crisis frequency within ``horizon`` years per cell of a credit-growth by price-growth sort.
-
-    Entities are securities observed at each year end.  Credit growth is the
-    growth of shares outstanding over ``growth_years`` (issuance expanding
-    the claims on the firm); price growth is the compounded return over the
-    same span.  A crisis year is a compounded annual return at or below
-    ``crash``.  Each year the entities are cut into terciles of both growth
-    measures (exact percentiles); per cell: entity-years, crises within the
-    next ``horizon`` years, their frequency, the share of entity-years in the
-    cell and a flag for the top cell (highest credit and price growth).
-    """
-    m = monthly.select("permno", "month", "ret", "shrout")
-    y = (m.groupBy("permno", F.year("month").alias("year"))
-         .agg(F.when(F.count("ret") == 12, F.product(1.0 + F.col("ret")) - 1.0).alias("ann_ret"),
-              F.max_by("shrout", "month").alias("shrout")))
-    w = Window.partitionBy("permno").orderBy("year")
-    span = w.rangeBetween(-(growth_years - 1), 0)
-    y = y.withColumns({
-        "credit_growth": F.try_divide(F.col("shrout"), F.lag("shrout", growth_years).over(w)) - 1.0,
-        "price_growth": F.when(F.count("ann_ret").over(span) == growth_years,
-                               F.product(1.0 + F.col("ann_ret")).over(span) - 1.0),
-        "_crisis": (F.col("ann_ret") <= crash).cast("int"),
-    })
-    y = y.withColumns({"_lag_ok": F.lag("year", growth_years).over(w) == F.col("year") - growth_years})
-    y = y.withColumn("credit_growth", F.when(F.col("_lag_ok"), F.col("credit_growth")))
-    ahead = w.rangeBetween(1, horizon)
-    y = y.withColumns({"crisis_ahead": F.max("_crisis").over(ahead), "_n_ahead": F.count("_crisis").over(ahead)})
-    y = y.where(F.col("credit_growth").isNotNull() & F.col("price_growth").isNotNull()
-                & (F.col("_n_ahead") > 0))
-    cuts = y.groupBy("year").agg(
-        F.percentile("credit_growth", 1 / 3).alias("c1"), F.percentile("credit_growth", 2 / 3).alias("c2"),
-        F.percentile("price_growth", 1 / 3).alias("p1"), F.percentile("price_growth", 2 / 3).alias("p2"))
-    t = lambda v, a, b: F.when(F.col(v) <= F.col(a), 1).when(F.col(v) <= F.col(b), 2).otherwise(3)
-    c = y.join(cuts, "year").select("year", "permno", "crisis_ahead",
-                                    t("credit_growth", "c1", "c2").alias("credit_bucket"),
-                                    t("price_growth", "p1", "p2").alias("price_bucket"))
-    total = Window.partitionBy()
-    out = (c.groupBy("credit_bucket", "price_bucket")
-           .agg(F.count(F.lit(1)).alias("n_obs"), F.sum("crisis_ahead").alias("n_crises"))
-           .withColumns({"crisis_prob": F.col("n_crises") / F.col("n_obs"),
-                         "share": F.col("n_obs") / F.sum("n_obs").over(total),
-                         "top_cell": (F.col("credit_bucket") == 3) & (F.col("price_bucket") == 3)}))
-    return out
-
-
-def crisis_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-year crisis frequency by credit-growth and price-growth terciles."""
-    daily, events = read_table(spark, data_dir, "stock_daily"), read_table(spark, data_dir, "stock_events")
-    return crisis_probabilities_frame(monthly_stock_file_frame(daily, events))

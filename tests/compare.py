@@ -9,18 +9,11 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("bond_trades", "bond_issues", "bond_ratings", "treasury_quotes", "stock_daily",
-          "stock_events", "fundamentals", "ccm_links", "futures_contracts", "futures_prices",
-          "option_quotes", "index_option_quotes", "curve_quotes", "ticks", "customer", "pages")
-
-
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = f"{data_dir}/{t}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(data_dir):
+        con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{data_dir}/{file}')")
     return con.execute(sql).fetchdf()
 
 

@@ -25,12 +25,6 @@ def test_brinson_effects_add_up(spark, data_root):
         assert np.isclose((g.allocation + g.selection + g.interaction).sum(), rp - rb, atol=1e-12)
 
 
-def test_crisis_cells(spark, data_root):
-    c = panels.crisis_probabilities(spark, f"{data_root}/sf0.1").toPandas()
-    assert len(c) > 0 and np.isclose(c.share.sum(), 1.0)
-    assert (c.crisis_prob.between(0, 1)).all() and c.top_cell.sum() <= 1
-
-
 def test_two_step_matches_numpy(spark, data_root):
     d = f"{data_root}/sf0.1"
     _, events, monthly = models._monthly(spark, d)
