@@ -1,18 +1,18 @@
 """Notebook document jobs: removing an injected script tag from HTML outputs
 and detecting real content changes between two snapshots.
 
-Documents are JSON texts in a ``doc`` column.  The edit touches only the
-``text/html`` values of cell outputs (a string, or each string of a list),
-so it needs a structural walk of each document; that walk is a small
-Arrow-batched pandas function, and everything around it (hashing, joins,
-status) is Spark SQL.  Canonical forms use Spark's VARIANT type, whose JSON
-rendering sorts object keys and drops insignificant white space.
+Documents are JSON texts in a ``doc`` column.  The tags are cut out of the text
+where they stand, so numbers, spacing and key order stay as they were written;
+that is a small Arrow-batched function, and everything around it (hashing,
+joins, status) is Spark SQL.  Canonical forms use Spark's VARIANT type, whose
+JSON rendering sorts object keys and drops insignificant white space.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,26 +29,54 @@ INJECTED_TAG = re.compile(re.escape(MATHJAX_SCRIPT_PREFIX) + r'[^"]*">[^<]*</scr
                           + r"(?:\s*" + re.escape(MATHJAX_CONFIG_SCRIPT) + ")?")
 
 
-def strip_tag_from_notebook(text: str) -> tuple[str, bool]:
-    """Remove every injected tag from the HTML outputs of one notebook; flag a change."""
-    nb = json.loads(text)
-    changed = False
-    for cell in nb.get("cells", []) or []:
-        for out in cell.get("outputs", []) or []:
-            data = out.get("data") if isinstance(out, dict) else None
-            if not isinstance(data, dict) or "text/html" not in data:
-                continue
-            html = data["text/html"]
-            if isinstance(html, str):
-                new = INJECTED_TAG.sub("", html)
-            elif isinstance(html, list):
-                new = [INJECTED_TAG.sub("", s) if isinstance(s, str) else s for s in html]
-            else:
-                continue
-            if new != html:
-                data["text/html"] = new
-                changed = True
-    return (json.dumps(nb, ensure_ascii=False) if changed else text), changed
+#: Where HTML outputs stand in a notebook; 0 stands for any place in a list.
+HTML_PATH = ("cells", 0, "outputs", 0, "data", "text/html")
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|[{}\[\],]', re.DOTALL)
+_CHARACTER = re.compile(r"\\u[dD][89abAB]..\\u[dD][c-fC-F]..|\\u....|\\?.", re.DOTALL)
+
+
+def strings_at(doc: str, path: tuple) -> Iterator[tuple[int, int]]:
+    """Spans of the string literals that stand at ``path``, or in a list there, in a well-formed JSON text."""
+    here: list = []
+    for token in _TOKEN.finditer(doc):
+        mark = token[0]
+        if mark in "{[":
+            here.append(None if mark == "{" else 0)
+        elif mark in "}]":
+            here.pop()
+        elif mark == ",":
+            if here[-1] != 0:
+                here[-1] = None
+        elif here and here[-1] is None:
+            here[-1] = json.loads(mark, strict=False)
+        elif tuple(here) in (path, (*path, 0)):
+            yield token.span()
+
+
+def without_tags(literal: str) -> str:
+    """A JSON string literal without the injected tags in its value; all other characters stay written as they were."""
+    written = _CHARACTER.findall(literal[1:-1])
+    value = "".join(c if len(c) == 1 else json.loads(f'"{c}"') for c in written)
+    kept, at = [], 0
+    for tag in INJECTED_TAG.finditer(value):
+        kept += written[at:tag.start()]
+        at = tag.end()
+    return f'"{"".join(kept + written[at:])}"'
+
+
+def strip_tags(doc: str) -> tuple[str, bool]:
+    """A notebook without injected tags in its HTML outputs, and whether it had any; a text that is no JSON stays as it is."""
+    try:
+        json.loads(doc)
+    except (ValueError, RecursionError):
+        return doc, False
+    parts, at = [], 0
+    for start, end in strings_at(doc, HTML_PATH):
+        if "script" in doc[start:end] or "\\u" in doc[start:end]:
+            parts += [doc[at:start], without_tags(doc[start:end])]
+            at = end
+    new = "".join(parts) + doc[at:]
+    return new, new != doc
 
 
 _STRIP_SCHEMA = T.StructType([T.StructField("doc", T.StringType()), T.StructField("modified", T.BooleanType())])
@@ -56,7 +84,7 @@ _STRIP_SCHEMA = T.StructType([T.StructField("doc", T.StringType()), T.StructFiel
 
 @F.pandas_udf(_STRIP_SCHEMA)
 def _strip_udf(docs: pd.Series) -> pd.DataFrame:
-    out = [strip_tag_from_notebook(d) if d is not None else (None, None) for d in docs]
+    out = [strip_tags(d) if d is not None else (None, None) for d in docs]
     return pd.DataFrame(out, columns=["doc", "modified"])
 
 
@@ -67,8 +95,8 @@ def strip_scripts_frame(docs: DataFrame) -> DataFrame:
 
 
 def canonical_json(doc: F.Column) -> F.Column:
-    """Key-sorted, compact JSON rendering of a document."""
-    return F.to_json(F.parse_json(doc))
+    """Key-sorted, compact JSON rendering of a document; a text that cannot be read as JSON stands for itself."""
+    return F.coalesce(F.to_json(F.try_parse_json(doc)), doc)
 
 
 def content_signature_frame(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -83,3 +83,28 @@ def test_content_signature_statuses(spark):
     got = {r.doc_id: r for r in documents.content_signature_frame(old, new).collect()}
     assert {k: v.status for k, v in got.items()} == {1: "same", 2: "same", 3: "changed", 4: "removed", 5: "added"}
     assert got[4].signature is None and len(got[5].signature) == 64
+
+
+def _escaped(text):
+    return "".join(f"\\u{ord(c):04x}" for c in text)
+
+
+def test_only_the_tags_go():
+    # made-up documents, written in ways that a JSON writer would change
+    quoted = json.dumps(TAG)[1:-1].replace("/", "\\/")
+    frame = '{ "n":1.10, "big" : 1e400,\t"e":1e2, "cells" :[ {"outputs": [{"data" : {"text/html" :%s , "text/plain": "%s"}}, {"data": {"text/html": 3}}]}, {"cells": []} ]\n}'
+    values = [(f'"\\u00e9 a{quoted}\\/b \\ud83d\\ude00"', '"\\u00e9 a\\/b \\ud83d\\ude00"'), (f'[ "{_escaped(TAG)}x",  "{quoted}{quoted}" ,"y" ]', '[ "x",  "" ,"y" ]')]
+    for value, want in values:
+        assert documents.strip_tags(frame % (value, quoted)) == (frame % (want, quoted), True)
+        assert documents.strip_tags(frame % (want, quoted)) == (frame % (want, quoted), False)
+    elsewhere = '{"cells": {"0": {"outputs": [{"data": {"text/html": "%s"}}]}}, "text/html": "%s"}' % (quoted, quoted)
+    broken = '{"cells": [{"outputs": [{"data": {"text/html": "%s"' % quoted
+    assert [documents.strip_tags(d) for d in (elsewhere, broken, "", f'"{quoted}"')] == [(d, False) for d in (elsewhere, broken, "", f'"{quoted}"')]
+
+
+def test_signature_of_numbers_and_broken_documents(spark):
+    tagged = _nb(TAG + "<p>a</p>")
+    old = spark.createDataFrame([(1, _nb("<p>a</p>")[:-1] + ', "x": 1e2}'), (2, "{broken"), (3, "{broken"), (4, '{"x": 1e400}')], "doc_id long, doc string")
+    new = spark.createDataFrame([(1, tagged[:-1] + ', "x": 1e2}'), (2, "{broken"), (3, "{broke"), (4, '{"x": 1e400}')], "doc_id long, doc string")
+    got = {r.doc_id: r.status for r in documents.content_signature_frame(old, new).collect()}
+    assert got == {1: "same", 2: "same", 3: "changed", 4: "same"}
