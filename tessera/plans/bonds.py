@@ -29,7 +29,7 @@ from ..functions.bonds import (coupon_count_after, coupon_dates_after, coupon_fr
 from ..functions.columns import nan_to_null, parse_decimal_text
 from ..operators.joins import asof_join
 from ..session import new_output_dir
-from ..sources.store import month_range_predicate, overwrite_partitions, read_month_store
+from ..sources.store import month_range_predicate, read_month_store, replace_months, write_month_store
 from ..sources.tables import SCHEMAS, read_table
 
 # Eligibility rules of the trade-analytics universe.
@@ -92,9 +92,15 @@ def enforce_trade_types(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, failures
 
 
-def enforce_trade_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade reports with normalised price and volume types."""
-    return enforce_trade_types(read_table(spark, data_dir, "bond_trades"))[0]
+def enforce_trade_schema(spark: SparkSession, data_dir: str, counts_path: str | None = None) -> DataFrame:
+    """Trade reports with normalised price and volume types.
+
+    The number of values per column that failed to convert is written to
+    ``counts_path``, by default a fresh ``failed-casts`` folder in the shared location.
+    """
+    typed, failures = enforce_trade_types(read_table(spark, data_dir, "bond_trades"))
+    failures.write.parquet(counts_path or new_output_dir(spark, "failed-casts"))
+    return typed
 
 
 ENFORCE_TRADE_SCHEMA_SQL = """
@@ -303,7 +309,8 @@ def run_bond_cleaning(spark: SparkSession, raw_path: str, issues_path: str, out_
 
     Writes cleaned trades partitioned by year and month under ``out_path``
     (only the months inside ``months`` when given, leaving other partitions
-    untouched), and returns the failed-cast counts and rows removed per rule.
+    untouched), and returns the failed-cast counts and rows removed per rule,
+    which it also writes as rows (item, n_rows) to ``{out_path}-report``.
     Matching always uses every report read, so a correction or reversal in a
     later month still removes its trade in the rewritten range.
     """
@@ -317,12 +324,15 @@ def run_bond_cleaning(spark: SparkSession, raw_path: str, issues_path: str, out_
     clean = clean_columns(tagged)
     if months is not None:
         clean = clean.where(month_range_predicate(*months))
-    overwrite_partitions(clean, out_path)
+    replace_months(clean, out_path, *(months or ()))
     removed = {r["removed_by"]: r["count"] for r in
                tagged.where(F.col("removed_by").isNotNull()).groupBy("removed_by").count().collect()}
     n_raw, n_reports = raw.count(), tagged.count()
     removed["duplicate_delivery"] = n_raw - n_reports
-    return {"failed_casts": failures.collect()[0].asDict(), "removed": removed}
+    failed = failures.collect()[0].asDict()
+    report = [*removed.items(), *((f"failed_cast_{c}", n) for c, n in failed.items())]
+    spark.createDataFrame(report, "item string, n_rows bigint").coalesce(1).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}-report")
+    return {"failed_casts": failed, "removed": removed}
 
 
 def cleaning_report_frame(raw: DataFrame, issues: DataFrame) -> DataFrame:
@@ -410,8 +420,7 @@ def daily_bond_panel(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_table(spark, data_dir, "bond_issues"))
     panel = daily_bond_panel_frame(clean, read_table(spark, data_dir, "bond_ratings"))
     path = new_output_dir(spark, "daily-bond-panel")
-    (panel.withColumns({"year": F.year("trd_exctn_dt"), "month": F.month("trd_exctn_dt")})
-     .write.partitionBy("year", "month").parquet(path))
+    write_month_store(panel.withColumns({"year": F.year("trd_exctn_dt"), "month": F.month("trd_exctn_dt")}), path)
     return spark.read.parquet(path).select(
         "bond_id", "trd_exctn_dt", "vwap", "last_price", "total_volume", "n_trades",
         "rating_spr", "rating_mr", "rating_fr")

@@ -122,13 +122,20 @@ def forecast_series(y_train: np.ndarray, h: int) -> dict[str, np.ndarray]:
     return out
 
 
+#: Values that a series needs before the holdout to be forecast.
+MIN_TRAINING_MONTHS = 12
+
+
 def _backtest(holdout_start: int):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("mi")
         train = pdf[pdf["mi"] < holdout_start]["y"].to_numpy(float)
         test = pdf[pdf["mi"] >= holdout_start]
-        if len(train) < 12 or test.empty:
-            return pd.DataFrame(columns=[f.name for f in _FC_SCHEMA.fields])
+        names = [f.name for f in _FC_SCHEMA.fields]
+        if test.empty:
+            return pd.DataFrame(columns=names)
+        if len(train) < MIN_TRAINING_MONTHS:
+            return pd.DataFrame([(int(pdf["permno"].iloc[0]), m, len(train), len(test), None, None) for m in FORECAST_METHODS], columns=names)
         steps = (test["mi"].to_numpy() - holdout_start).astype(int)
         fc = forecast_series(train, int(steps.max()) + 1)
         rows = []
@@ -136,7 +143,7 @@ def _backtest(holdout_start: int):
             e = test["y"].to_numpy(float) - fc[m][steps]
             rows.append((int(pdf["permno"].iloc[0]), m, len(train), len(test), float(np.mean(np.abs(e))),
                          float(np.sqrt(np.mean(e ** 2)))))
-        return pd.DataFrame(rows, columns=[f.name for f in _FC_SCHEMA.fields])
+        return pd.DataFrame(rows, columns=names)
     return fn
 
 
@@ -145,7 +152,8 @@ def forecast_backtest_frame(series: DataFrame, holdout_months: int = 12) -> Data
 
     ``series`` has (permno, month, y).  The holdout is common to all series:
     the final ``holdout_months`` calendar months of the panel (one small
-    aggregate to find them).
+    aggregate to find them).  A series with fewer than ``MIN_TRAINING_MONTHS``
+    values before it has null scores, and one that ended before it has no row.
     """
     s = series.where(F.col("y").isNotNull()).withColumn("mi", month_index("month"))
     last = s.agg(F.max("mi")).first()[0]

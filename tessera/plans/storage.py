@@ -122,13 +122,20 @@ def reprocess_trade_months(spark: SparkSession, table_path: str, first: tuple[in
                                   SCHEMAS["bond_trades"])
 
 
+def year_slices(date_col: str, years: Iterable[int]) -> list[str]:
+    """SQL conditions that each row of a table meets exactly one of, cut at the turns of ``years``."""
+    turns = [f"'{y}-01-01'" for y in sorted(set(years))[1:]]
+    slices = [" AND ".join([f"{date_col} {sign} {turn}" for sign, turn in ((">=", a), ("<", z)) if turn]) for a, z in zip([None, *turns], [*turns, None])]
+    return [s or f"{date_col} IS NOT NULL" for s in slices] + [f"{date_col} IS NULL"]
+
+
 def pull_sql_by_year(spark: SparkSession, url: str, table: str, date_col: str, years: Iterable[int],
                      properties: dict[str, str] | None = None) -> DataFrame:
     """Load a database table as a DataFrame, one year per partition.
 
     Each year becomes one ``predicates`` entry, so the pull runs as parallel
     tasks and no single query returns the whole table; the predicates are
-    evaluated by the database.
+    evaluated by the database.  The first and last year also take all earlier
+    and later rows, and rows without a date are a partition of their own.
     """
-    preds = [f"{date_col} >= '{y}-01-01' AND {date_col} < '{y + 1}-01-01'" for y in years]
-    return spark.read.jdbc(url, table, predicates=preds, properties=properties or {})
+    return spark.read.jdbc(url, table, predicates=year_slices(date_col, years), properties=properties or {})

@@ -82,6 +82,23 @@ def overwrite_partitions(df: DataFrame, path: str) -> None:
     out.partitionBy(*PARTITION_COLS).parquet(path)
 
 
+def replace_months(df: DataFrame, path: str, first: tuple[int, int] | None = None, last: tuple[int, int] | None = None) -> None:
+    """Make the months from ``first`` to ``last`` hold exactly ``df``; without bounds, the whole store.
+
+    Months that had rows and have none in ``df`` are overwritten with no rows,
+    one by one, as a partition overwrite passes over them.  ``df`` must not
+    read the store itself.
+    """
+    overwrite_partitions(df, path)
+    spark = df.sparkSession
+    had = read_month_store(spark, path, df.schema)
+    if first and last:
+        had = had.where(month_range_predicate(first, last))
+    none = df.drop(*PARTITION_COLS).limit(0)
+    for year, month in had.select(*PARTITION_COLS).distinct().join(df.select(*PARTITION_COLS).distinct(), [*PARTITION_COLS], "left_anti").collect():
+        none.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path.rstrip('/')}/year={year}/month={month:02d}")
+
+
 def stored_months(spark: SparkSession, path: str) -> DataFrame:
     """Distinct (year, month) partitions that hold rows."""
     return read_month_store(spark, path).select(*PARTITION_COLS).distinct()
@@ -111,14 +128,14 @@ def reprocess_months(spark: SparkSession, table_path: str, first: tuple[int, int
 
     The range is read with partition pruning, transformed, staged in the
     shared folder (which also cuts lineage from the table being replaced) and
-    swapped in with dynamic partition overwrite.  Partitions outside the
-    range are not read or written, and a rerun with the same range gives the
-    same table as long as ``transform`` is idempotent.
+    swapped in month by month; a month that keeps no row has none afterwards.
+    Partitions outside the range are not read or written, and a rerun with the
+    same range gives the same table as long as ``transform`` is idempotent.
     """
     part = read_month_store(spark, table_path, data_schema).where(month_range_predicate(first, last))
     staging = new_output_dir(spark, "reprocess-staging")
     transform(part).write.parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), table_path)
+    replace_months(spark.read.parquet(staging), table_path, first, last)
     return read_month_store(spark, table_path, data_schema)
 
 

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import numpy as np
 import pytest
 
@@ -67,3 +69,10 @@ def test_forecast_and_model_jobs_run(spark, data_root):
     assert len(rf) > 0 and rf.r2.notna().any()
     gl = models.global_local_model(spark, d).toPandas()
     assert len(gl) > 0 and gl.r2_global.notna().all()
+
+
+def test_short_series_have_no_scores(spark):
+    months = [dt.date(2020 + m // 12, m % 12 + 1, 1) for m in range(36)]
+    rows = [(1, d, 10.0 + i) for i, d in enumerate(months)] + [(2, d, 5.0) for d in months[20:]] + [(3, d, 5.0) for d in months[:20]]
+    got = models.forecast_backtest_frame(spark.createDataFrame(rows, "permno bigint, month date, y double")).collect()
+    assert sorted({(r.permno, r.n_train, r.n_test, r.rmse is None) for r in got}) == [(1, 24, 12, False), (2, 4, 12, True)]

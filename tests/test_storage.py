@@ -60,3 +60,27 @@ def test_named_dataset(spark, small):
     sql = f"SELECT msg_id, bond_id, trd_exctn_dt, price, volume FROM ({BOND_TRADE_CLEANING_SQL})"
     assert_same(got, sql, small, key=["msg_id"])
     assert spark.catalog.tableExists("bonds.clean_trades")
+
+
+def test_emptied_months_are_gone(spark, tmp_path):
+    # made-up reports: dealer purchases only in February, which reprocessing removes
+    rows = [(1, 1, "C", "B"), (2, 2, "D", "B"), (3, 3, "C", "S"), (4, 12, "D", "B")]
+    raw = spark.createDataFrame([tuple({"msg_id": i, "year": 2020, "month": m, "cntra_mp_id": c, "rpt_side_cd": s}.get(f.name) for f in SCHEMAS["bond_trades"]) for i, m, c, s in rows], SCHEMAS["bond_trades"])
+    path = str(tmp_path / "t")
+    store.write_month_store(raw, path)
+    for _ in range(2):
+        got = st.reprocess_trade_months(spark, path, (2020, 1), (2020, 3))
+        assert sorted((r.msg_id, r.month) for r in got.collect()) == [(1, 1), (3, 3), (4, 12)]
+    assert store.stored_months(spark, path).count() == 3
+    store.replace_months(raw.where("month = 1"), path)
+    assert [r.msg_id for r in store.read_month_store(spark, path, raw.schema).collect()] == [1]
+
+
+def test_year_slices_hold_every_row_once():
+    import duckdb
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t AS SELECT NULL::DATE AS d UNION ALL SELECT DATE '2010-06-15' + INTERVAL (100 * i) DAY FROM range(40) r(i)")
+    for years in ([2014, 2012, 2013], [2013], []):
+        slices = st.year_slices("d", years)
+        assert con.execute("SELECT " + ", ".join(f"count(*) FILTER (WHERE {s})" for s in slices) + " FROM t").fetchone()[-1] == 1
+        assert con.execute("SELECT count(*) FROM t WHERE " + " + ".join(f"coalesce(({s})::INT, 0)" for s in slices) + " = 1").fetchone()[0] == 41
