@@ -4,7 +4,7 @@ the sector trade reports built from stored trades.
 
 Tick data is dominated by a few busy symbols (one may hold a large share of
 all rows), so no job partitions a window by symbol alone: windows are keyed
-by (symbol, UTC day, hour) or by the bar itself, and state that must cross a
+by (symbol, UTC day, time slice) or by the bar itself, and state that must cross a
 bucket boundary (a venue's standing quote, the last price change) is carried
 over from a small per-bucket summary.  Results are exact.
 """
@@ -25,7 +25,10 @@ from ..sources.store import materialize, read_csv, write_csv
 from ..sources.tables import read_table
 
 MAX_SEQUENCE = 9_223_372_036_854_775_807
-HOUR = 3600
+#: Length of the stretches of a symbol's day that windows work on, in seconds; what stands at their borders is carried over.
+SLICE_SECONDS = 300
+TRADE_COLUMNS = ("sequence", "symbol", "publisher_id", "ts_event", "price", "size")
+QUOTE_COLUMNS = ("sequence", "symbol", "publisher_id", "ts_event", "bid_px", "ask_px", "bid_sz", "ask_sz")
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,23 +39,23 @@ def distinct_ticks(ticks: DataFrame) -> DataFrame:
     """Replayed rows removed (rows equal in sequence are copies).
 
     Copies are whole identical rows, so this is a hash aggregate on the row
-    after one exchange on ``sequence``.
+    after one exchange on ``sequence``; select the needed columns first.
     """
     return ticks.repartition("sequence").distinct()
 
 
 def trades_of(ticks: DataFrame) -> DataFrame:
-    return distinct_ticks(ticks.where(F.col("action") == "T"))
+    return distinct_ticks(ticks.where(F.col("action") == "T").select(*TRADE_COLUMNS))
 
 
 def quotes_of(ticks: DataFrame) -> DataFrame:
-    return distinct_ticks(ticks.where(F.col("action") == "Q"))
+    return distinct_ticks(ticks.where(F.col("action") == "Q").select(*QUOTE_COLUMNS))
 
 
-def hour_bucket(ts: str | Column) -> Column:
-    """Hours since the epoch: a monotone bucket of a timestamp."""
+def time_slice(ts: str | Column) -> Column:
+    """Number of the ``SLICE_SECONDS`` stretch since the epoch that a timestamp lies in."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / (HOUR * 1_000_000)).cast("long")
+    return F.floor(F.unix_micros(c) / (SLICE_SECONDS * 1_000_000)).cast("long")
 
 
 # --------------------------------------------------------------------------- #
@@ -167,28 +170,28 @@ def _venues(quotes: DataFrame) -> list[int]:
 def standing_quotes(quotes: DataFrame, venues: list[int]) -> DataFrame:
     """Each quote row with every venue's standing (bid, ask) at that quote, same UTC day.
 
-    Phase 1: per (symbol, day, hour) a running ``last`` per venue.  Phase 2:
-    venues whose latest quote lies in an earlier hour of the day take it
-    from a per-(symbol, day, hour, venue) summary carried forward over hours.
+    Phase 1: per (symbol, day, slice) a running ``last`` per venue.  Phase 2:
+    venues whose latest quote lies in an earlier slice of the day take it
+    from a per-(symbol, day, slice, venue) summary carried forward over slices.
     """
-    q = quotes.withColumns({"day": utc_date("ts_event"), "hr": hour_bucket("ts_event")})
-    w = (Window.partitionBy("symbol", "day", "hr").orderBy("ts_event", "sequence")
+    q = quotes.withColumns({"day": utc_date("ts_event"), "slice": time_slice("ts_event")})
+    w = (Window.partitionBy("symbol", "day", "slice").orderBy("ts_event", "sequence")
          .rowsBetween(Window.unboundedPreceding, 0))
     quote = F.struct("bid_px", "ask_px")
     q = q.withColumns({f"_v{v}": F.last(F.when(F.col("publisher_id") == v, quote), ignorenulls=True).over(w)
                        for v in venues})
-    # last quote of each venue in each hour, then carried to later hours of the day
-    last = (q.groupBy("symbol", "day", "hr", "publisher_id")
+    # last quote of each venue in each slice, then carried to later slices of the day
+    last = (q.groupBy("symbol", "day", "slice", "publisher_id")
             .agg(F.max_by(quote, F.struct("ts_event", "sequence")).alias("_q")))
-    hours = q.select("symbol", "day", "hr").distinct()
-    grid = hours.withColumn("publisher_id", F.explode(F.array(*[F.lit(v) for v in venues])))
-    cw = Window.partitionBy("symbol", "day", "publisher_id").orderBy("hr").rowsBetween(
+    slices = q.select("symbol", "day", "slice").distinct()
+    grid = slices.withColumn("publisher_id", F.explode(F.array(*[F.lit(v) for v in venues])))
+    cw = Window.partitionBy("symbol", "day", "publisher_id").orderBy("slice").rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = (grid.join(last, ["symbol", "day", "hr", "publisher_id"], "left")
+    carry = (grid.join(last, ["symbol", "day", "slice", "publisher_id"], "left")
              .withColumn("_c", F.last("_q", ignorenulls=True).over(cw))
-             .groupBy("symbol", "day", "hr")
+             .groupBy("symbol", "day", "slice")
              .agg(*[F.max(F.when(F.col("publisher_id") == v, F.col("_c"))).alias(f"_c{v}") for v in venues]))
-    q = q.join(carry, ["symbol", "day", "hr"], "left")
+    q = q.join(carry, ["symbol", "day", "slice"], "left")
     return q.withColumns({f"_v{v}": F.coalesce(f"_v{v}", f"_c{v}") for v in venues}).drop(
         *[f"_c{v}" for v in venues])
 
@@ -237,7 +240,7 @@ def trade_quote_asof_frame(trades: DataFrame, quotes: DataFrame, tolerance_secon
     j = asof_join(left, quotes, ["symbol", "publisher_id"],
                   [F.col("ts_event"), F.lit(MAX_SEQUENCE)], [F.col("ts_event"), F.col("sequence")],
                   {"quote_ts": F.col("ts_event"), "bid_px": F.col("bid_px"), "ask_px": F.col("ask_px")},
-                  bucket_left=hour_bucket("ts_event"), bucket_right=hour_bucket("ts_event"))
+                  bucket_left=time_slice("ts_event"), bucket_right=time_slice("ts_event"))
     fresh = (F.unix_micros("ts_event") - F.unix_micros("quote_ts")) <= int(tolerance_seconds * 1e6)
     return j.select("sequence", "symbol", "ts_event", "price",
                     *[F.when(fresh, F.col(c)).alias(c) for c in ("quote_ts", "bid_px", "ask_px")])
@@ -265,31 +268,31 @@ SELECT sequence, symbol, ts_event, price, qq[1] AS quote_ts, qq[2] AS bid_px, qq
 def previous_different_price(trades: DataFrame) -> DataFrame:
     """Attach ``prev_diff``: price of the latest earlier trade (same symbol) with a different price.
 
-    Runs of equal prices are found inside each (symbol, hour); a run that
-    starts an hour is completed from a per-hour summary (first price, last
-    price, last local change) scanned over the symbol's hours with
-    ``last(ignorenulls)``.  Exact, and no task sees more than one hour of a
-    symbol.
+    Runs of equal prices are found inside each (symbol, slice); a run that
+    starts a slice is completed from a per-slice summary (first price, last
+    price, last local change) scanned over the symbol's slices with
+    ``last(ignorenulls)``.  Exact, and no window holds more than one slice of
+    a symbol's trades.
     """
-    t = trades.withColumn("hr", hour_bucket("ts_event"))
-    w = Window.partitionBy("symbol", "hr").orderBy("ts_event", "sequence")
+    t = trades.withColumn("slice", time_slice("ts_event"))
+    w = Window.partitionBy("symbol", "slice").orderBy("ts_event", "sequence")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     lagp = F.lag("price").over(w)
     t = t.withColumn("_chg", F.when(F.col("price") != lagp, lagp))
     t = t.withColumn("_local", F.last("_chg", ignorenulls=True).over(run))
     order = F.struct("ts_event", "sequence")
-    summ = (t.groupBy("symbol", "hr")
+    summ = (t.groupBy("symbol", "slice")
             .agg(F.min_by("price", order).alias("_first"), F.max_by("price", order).alias("_last"),
                  F.max_by("_local", order).alias("_end_local")))
-    hw = Window.partitionBy("symbol").orderBy("hr")
+    hw = Window.partitionBy("symbol").orderBy("slice")
     prev_last = F.lag("_last").over(hw)
     summ = summ.withColumn(
         "_bval", F.coalesce(F.col("_end_local"), F.when(F.col("_first") != prev_last, prev_last)))
     summ = summ.withColumns({
         "_start": F.when(F.col("_first") != prev_last, prev_last).otherwise(
             F.last("_bval", ignorenulls=True).over(hw.rowsBetween(Window.unboundedPreceding, -1)))})
-    t = t.join(summ.select("symbol", "hr", "_start"), ["symbol", "hr"], "left")
-    return t.withColumn("prev_diff", F.coalesce("_local", "_start")).drop("_chg", "_local", "_start", "hr")
+    t = t.join(summ.select("symbol", "slice", "_start"), ["symbol", "slice"], "left")
+    return t.withColumn("prev_diff", F.coalesce("_local", "_start")).drop("_chg", "_local", "_start", "slice")
 
 
 def classify_trades_frame(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -300,7 +303,7 @@ def classify_trades_frame(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     j = asof_join(t, bbo, ["symbol", "day"], [F.col("ts_event"), F.col("sequence")],
                   [F.col("ts_event"), F.col("sequence")],
                   {"mid": (F.col("best_bid") + F.col("best_ask")) / 2.0},
-                  bucket_left=hour_bucket("ts_event"), bucket_right=hour_bucket("ts_event"))
+                  bucket_left=time_slice("ts_event"), bucket_right=time_slice("ts_event"))
     j = previous_different_price(j)
     direction = (F.when(F.col("price") > F.col("mid"), "buy").when(F.col("price") < F.col("mid"), "sell")
                  .when(F.col("price") > F.col("prev_diff"), "buy")
@@ -401,7 +404,7 @@ def top_tickers_partition(spark: SparkSession, data_dir: str, sector: str = "FIN
     t = trades_with_sector(trades_of(_ticks(spark, data_dir)), read_table(spark, data_dir, "stock_daily"))
     path = new_output_dir(spark, "trades-by-sector")
     (t.select("symbol", "ts_event", "price", "size", "sector")
-     .repartition("sector").write.partitionBy("sector").parquet(path))
+     .hint("rebalance", "sector").write.partitionBy("sector").parquet(path))
     part = spark.read.parquet(path).where(F.col("sector") == sector)
     return (part.groupBy("symbol")
             .agg(F.avg("price").alias("avg_price"), F.sum("size").alias("total_qty"),

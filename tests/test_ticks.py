@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,3 +45,20 @@ def test_vwap_twap_hold_capped_at_minute_end(spark):
         "size", F.lit(1).cast("long"))
     got = {r.minute.minute: r.twap for r in tk.vwap_twap_frame(t).collect()}
     assert got[0] == 15.0 and got[1] == 30.0
+
+
+def test_a_busy_symbol_is_cut_into_many_windows_without_changing_results(spark, monkeypatch):
+    # made-up ticks: one symbol has most rows, all within an hour, with long gaps on one venue
+    rng, start = random.Random(3), dt.datetime(2023, 12, 11, 15, 0, tzinfo=dt.timezone.utc)
+    when = lambda: start + dt.timedelta(microseconds=rng.randrange(3_600_000_000))
+    trades = spark.createDataFrame([(i, "A" if i % 5 else "B", 1, when(), float(rng.randint(1, 3)), 5) for i in range(600)],
+                                   "sequence bigint, symbol string, publisher_id int, ts_event timestamp, price double, size bigint")
+    quotes = spark.createDataFrame([(1_000 + i, "A" if i % 5 else "B", 1 + (i % 40 == 0), when(), rng.random() + 1, rng.random() + 2, 1, 1) for i in range(400)],
+                                   "sequence bigint, symbol string, publisher_id int, ts_event timestamp, bid_px double, ask_px double, bid_sz bigint, ask_sz bigint")
+    found = {}
+    for seconds in (3_600, 300, 7):
+        monkeypatch.setattr(tk, "SLICE_SECONDS", seconds)
+        found[seconds] = [sorted(map(tuple, f.collect())) for f in (tk.classify_trades_frame(trades, quotes), tk.bbo_frame(quotes), tk.trade_quote_asof_frame(trades, quotes, 600))]
+        windows = trades.where("symbol = 'A'").select(tk.time_slice("ts_event")).distinct().count()
+        assert windows >= min(12, 3_600 / seconds)
+    assert found[3_600] == found[300] == found[7]
