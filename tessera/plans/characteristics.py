@@ -250,12 +250,12 @@ FROM msf GROUP BY permno, year(month)
 # Characteristic-sorted long-short portfolios
 # --------------------------------------------------------------------------- #
 
-def long_short_frame(screen: DataFrame, bm: DataFrame) -> DataFrame:
-    """Tercile legs and high-minus-low spreads for size, momentum and book-to-market.
+def known_characteristics(screen: DataFrame, bm: DataFrame) -> DataFrame:
+    """(permno, month, w, size, mom, bm) as known when ``month`` begins.
 
-    Characteristics are measured at month-end t-1 and applied to month-t
-    returns, value-weighted by t-1 market value.  Breakpoints are exact
-    interpolated tercile cuts per (characteristic, month).
+    Market value (also the weight ``w``), the return over the eleven months
+    before the last one, and the book-to-market of the latest June, all
+    measured at the end of the month before.
     """
     w = _by_month()
     s = screen.select("permno", "month", "ret", "me").withColumn(
@@ -268,8 +268,17 @@ def long_short_frame(screen: DataFrame, bm: DataFrame) -> DataFrame:
                .where(F.col("_y") <= F.col("_cut"))
                .groupBy("permno", "month").agg(F.max_by("bm", "_y").alias("bm")))
     s = s.join(bm_asof, ["permno", "month"], "left")
-    chars = (s.select("permno", F.add_months("month", 1).alias("month"), F.col("me").alias("w"),
-                      F.col("me").alias("size"), "mom", "bm")
+    return s.select("permno", F.add_months("month", 1).alias("month"), F.col("me").alias("w"), F.col("me").alias("size"), "mom", "bm")
+
+
+def long_short_frame(screen: DataFrame, bm: DataFrame) -> DataFrame:
+    """Tercile legs and high-minus-low spreads for size, momentum and book-to-market.
+
+    Characteristics are measured at month-end t-1 and applied to month-t
+    returns, value-weighted by t-1 market value.  Breakpoints are exact
+    interpolated tercile cuts per (characteristic, month).
+    """
+    chars = (known_characteristics(screen, bm)
              .unpivot(["permno", "month", "w"], ["size", "mom", "bm"], "characteristic", "value")
              .where(F.col("value").isNotNull() & F.col("w").isNotNull()))
     return tercile_legs(chars, screen).drop("n_stocks")

@@ -295,12 +295,14 @@ def previous_different_price(trades: DataFrame) -> DataFrame:
     return t.withColumn("prev_diff", F.coalesce("_local", "_start")).drop("_chg", "_local", "_start", "slice")
 
 
-def classify_trades_frame(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Buyer/seller-initiated sign by the prevailing midpoint, else by the last price change."""
-    bbo = bbo_frame(quotes).withColumn("day", utc_date("ts_event"))
-    t = trades.where(F.col("price").isNotNull()).select("sequence", "symbol", "ts_event", "price")
-    t = t.withColumn("day", utc_date("ts_event"))
-    j = asof_join(t, bbo, ["symbol", "day"], [F.col("ts_event"), F.col("sequence")],
+def signed_trades(trades: DataFrame, bbo: DataFrame) -> DataFrame:
+    """Priced trades with the midpoint ``mid`` that stood before them and their ``direction``.
+
+    A trade above the midpoint was started by a buyer, one below it by a
+    seller; at the midpoint, or without one, the last price change decides.
+    """
+    t = trades.where(F.col("price").isNotNull()).withColumn("day", utc_date("ts_event"))
+    j = asof_join(t, bbo.withColumn("day", utc_date("ts_event")), ["symbol", "day"], [F.col("ts_event"), F.col("sequence")],
                   [F.col("ts_event"), F.col("sequence")],
                   {"mid": (F.col("best_bid") + F.col("best_ask")) / 2.0},
                   bucket_left=time_slice("ts_event"), bucket_right=time_slice("ts_event"))
@@ -308,7 +310,13 @@ def classify_trades_frame(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     direction = (F.when(F.col("price") > F.col("mid"), "buy").when(F.col("price") < F.col("mid"), "sell")
                  .when(F.col("price") > F.col("prev_diff"), "buy")
                  .when(F.col("price") < F.col("prev_diff"), "sell"))
-    return j.select("sequence", "symbol", "ts_event", "price", "mid", direction.alias("direction"))
+    return j.withColumn("direction", direction).drop("day", "prev_diff")
+
+
+def classify_trades_frame(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Buyer/seller-initiated sign by the prevailing midpoint, else by the last price change."""
+    t = trades.select("sequence", "symbol", "ts_event", "price")
+    return signed_trades(t, bbo_frame(quotes)).select("sequence", "symbol", "ts_event", "price", "mid", "direction")
 
 
 def classify_trades(spark: SparkSession, data_dir: str) -> DataFrame:
