@@ -31,15 +31,19 @@ def coupon_dates_after(maturity: Column, freq: Column, after: Column) -> Column:
     return F.filter(dates, lambda d: d > after)
 
 
-def annuity_price(y: Column, c: Column, f: Column, n: Column, face: float = 100.0) -> Column:
-    """Price per 100 of n coupons c/f (c in percent of face) plus face, at yield y compounded f times."""
+def annuity_price(y: Column, c: Column, f: Column, n: Column, first: Column | None = None, face: float = 100.0) -> Column:
+    """Price per 100 of n coupons c/f (c in percent of face) plus face, at yield y compounded f times.
+
+    ``first`` is the part of a period left until the next coupon; without it a whole period is left.
+    """
     r = y / f
     v_n = F.pow(1.0 / (1.0 + r), n)
     coupons = F.when(F.abs(r) < 1e-12, n * c / f).otherwise((c / f) * (1.0 - v_n) / r)
-    return coupons + F.lit(face) * v_n
+    whole = coupons + F.lit(face) * v_n
+    return whole if first is None else whole * F.pow(1.0 + r, 1.0 - first)
 
 
-def bisect_yield(price: Column, c: Column, f: Column, n: Column,
+def bisect_yield(price: Column, c: Column, f: Column, n: Column, first: Column | None = None,
                  lo: float = -0.5, hi: float = 2.0, iterations: int = 40) -> Column:
     """Yield in [lo, hi] that reprices ``price``; null when no root lies in the range.
 
@@ -51,13 +55,13 @@ def bisect_yield(price: Column, c: Column, f: Column, n: Column,
 
     def step(acc, _):
         mid = (acc["lo"] + acc["hi"]) / 2.0
-        above = annuity_price(mid, c, f, n) > price
+        above = annuity_price(mid, c, f, n, first) > price
         return F.struct(F.when(above, mid).otherwise(acc["lo"]).alias("lo"),
                         F.when(above, acc["hi"]).otherwise(mid).alias("hi"))
 
     res = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), init, step)
     root = (res["lo"] + res["hi"]) / 2.0
-    ok = (annuity_price(F.lit(lo), c, f, n) >= price) & (annuity_price(F.lit(hi), c, f, n) <= price)
+    ok = (annuity_price(F.lit(lo), c, f, n, first) >= price) & (annuity_price(F.lit(hi), c, f, n, first) <= price)
     return F.when(price.isNotNull() & c.isNotNull() & (n > 0) & ok, root)
 
 
@@ -97,7 +101,7 @@ def coupon_count_after(maturity: Column, freq: Column, after: Column) -> Column:
     return F.when(maturity > after, kstar + 1).otherwise(F.lit(0))
 
 
-def with_yield(df: DataFrame, price: str, coupon: str, freq: str, periods: str, out: str = "ytm",
+def with_yield(df: DataFrame, price: str, coupon: str, freq: str, periods: str, out: str = "ytm", first: str | None = None,
                lo: float = -0.5, hi: float = 2.0, iterations: int = 8, tol: float = 1e-6) -> DataFrame:
     """Add the yield that reprices ``price``: Newton steps, verified, with bisection as fallback.
 
@@ -105,9 +109,12 @@ def with_yield(df: DataFrame, price: str, coupon: str, freq: str, periods: str,
     [lo, hi]; the iteration is one ``aggregate`` over a short array, so the
     expression stays small.  A row whose result does not bracket the root
     within ``tol`` (P(y - tol) >= price >= P(y + tol)) is solved by bisection
-    instead.  Rows without a root in [lo, hi] get null.
+    instead.  Rows without a root in [lo, hi] get null.  ``first`` names the
+    part of a period left until the next coupon, for a price with accrued interest.
     """
     p, c, f, n = F.col(price), F.col(coupon), F.col(freq), F.col(periods)
+    left = None if first is None else F.col(first)
+    worth = lambda rate: annuity_price(rate, c, f, n, left)
     years = n / f
     guess = F.try_divide(c + F.try_divide(F.lit(100.0) - p, years), (F.lit(100.0) + p) / 2.0)
     h = 1e-7
@@ -116,14 +123,13 @@ def with_yield(df: DataFrame, price: str, coupon: str, freq: str, periods: str,
         return F.least(F.greatest(e, F.lit(lo)), F.lit(hi))
 
     def step(y, _):
-        fy = annuity_price(y, c, f, n) - p
-        dfy = (annuity_price(y + h, c, f, n) - annuity_price(y - h, c, f, n)) / (2 * h)
+        fy = worth(y) - p
+        dfy = (worth(y + h) - worth(y - h)) / (2 * h)
         return clamp(F.coalesce(y - F.try_divide(fy, dfy), y))
 
     start = clamp(F.coalesce(guess, F.lit(0.05))).cast("double")
     d = df.withColumn("_y", F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step))
     y = F.col("_y")
-    exists = p.isNotNull() & c.isNotNull() & (n > 0) & (annuity_price(F.lit(lo), c, f, n) >= p) & (
-        annuity_price(F.lit(hi), c, f, n) <= p)
-    close = (annuity_price(y - tol, c, f, n) >= p) & (annuity_price(y + tol, c, f, n) <= p)
-    return d.withColumn(out, F.when(exists, F.when(close, y).otherwise(bisect_yield(p, c, f, n, lo, hi)))).drop("_y")
+    exists = p.isNotNull() & c.isNotNull() & (n > 0) & (worth(F.lit(lo)) >= p) & (worth(F.lit(hi)) <= p)
+    close = (worth(y - tol) >= p) & (worth(y + tol) <= p)
+    return d.withColumn(out, F.when(exists, F.when(close, y).otherwise(bisect_yield(p, c, f, n, left, lo, hi)))).drop("_y")

@@ -544,45 +544,43 @@ FROM cf WHERE pay_date > DATE '2020-06-30' AND cash_flow IS NOT NULL GROUP BY bo
 """
 
 
-def bond_valuation_frame(yields: DataFrame, universe: DataFrame, issues: DataFrame) -> DataFrame:
-    """Dirty price, accrued interest, duration and convexity for every bond-day.
-
-    Settlement is the trade date.  Accrued interest runs from the previous
-    coupon date under the bond's day-count convention; the remaining cash
-    flows are discounted at the solved yield with a fractional first period
-    (days to next coupon over days in the coupon period).
+def bond_valuation_frame(panel: DataFrame, universe: DataFrame, issues: DataFrame) -> DataFrame:
+    """Dirty price, accrued interest, yield, duration and convexity for every bond-day.
+
+    ``panel`` has (bond_id, trd_exctn_dt, vwap, periods).  Settlement is the
+    trade date.  Accrued interest runs from the previous coupon date, or the
+    issue date if later, under the bond's day-count convention.  The yield
+    discounts the remaining payments to the dirty price, with the first coupon
+    as far away as its part of the coupon period that is left; duration and
+    convexity use the same yield and times.
     """
     u = (universe.join(issues.select("bond_id", "coupon_type"), "bond_id")
          .select("bond_id", "maturity", "offering_date", "day_count",
                  F.when(F.col("coupon_type") == "Z", F.lit(0.0)).otherwise(F.col("coupon")).alias("cpn"),
                  coupon_frequency(F.col("interest_frequency")).alias("f")))
-    d = yields.where(F.col("ytm").isNotNull()).join(u, "bond_id")
+    d = panel.select("bond_id", "trd_exctn_dt", "vwap", "periods").join(u, "bond_id")
     step = (F.lit(12) / F.col("f")).cast("int")
-    nxt = F.add_months("maturity", -(F.col("periods") - 1) * step)
-    prev = F.greatest(F.add_months("maturity", -F.col("periods") * step), F.col("offering_date"))
-    d = d.withColumns({"_next": nxt, "_prev": prev})
+    d = d.withColumns({"_next": F.add_months("maturity", -(F.col("periods") - 1) * step),
+                       "_prev": F.add_months("maturity", -F.col("periods") * step)})
     period_days = F.datediff("_next", "_prev")
-    accr = year_fraction(F.col("_prev"), F.col("trd_exctn_dt"), F.col("day_count"), period_days, F.col("f"))
-    d = d.withColumns({"accrued": F.col("cpn") * accr,
+    accr = year_fraction(F.greatest("_prev", "offering_date"), F.col("trd_exctn_dt"), F.col("day_count"), period_days, F.col("f"))
+    d = d.withColumns({"accrued": F.col("cpn") * F.greatest(accr, F.lit(0.0)),
                        "_w": F.try_divide(F.datediff("_next", "trd_exctn_dt").cast("double"), period_days)})
+    d = with_yield(d.withColumn("dirty_price", F.col("vwap") + F.col("accrued")), "dirty_price", "cpn", "f", "periods", first="_w")
     g = 1.0 + F.col("ytm") / F.col("f")
     cf = lambda k: F.col("cpn") / F.col("f") + F.when(k == F.col("periods"), F.lit(100.0)).otherwise(0.0)
     tk = lambda k: k - 1 + F.col("_w")
-    init = F.struct(F.lit(0.0).alias("pv"), F.lit(0.0).alias("tpv"), F.lit(0.0).alias("ttpv"))
+    init = F.struct(F.lit(0.0).alias("tpv"), F.lit(0.0).alias("ttpv"))
 
     def acc(a, k):
         pv = cf(k) / F.pow(g, tk(k))
-        return F.struct((a["pv"] + pv).alias("pv"), (a["tpv"] + tk(k) * pv).alias("tpv"),
-                        (a["ttpv"] + tk(k) * (tk(k) + 1) * pv).alias("ttpv"))
-
-    s = F.aggregate(F.sequence(F.lit(1), F.col("periods")), init, acc)
-    d = d.withColumn("_s", s)
-    mac = F.try_divide(F.col("_s.tpv"), F.col("_s.pv")) / F.col("f")
-    return d.select("bond_id", "trd_exctn_dt", "day_count", F.col("vwap").alias("clean_price"),
-                    "accrued", (F.col("vwap") + F.col("accrued")).alias("dirty_price"),
-                    F.col("_s.pv").alias("model_dirty_price"), "ytm",
+        return F.struct((a["tpv"] + tk(k) * pv).alias("tpv"), (a["ttpv"] + tk(k) * (tk(k) + 1) * pv).alias("ttpv"))
+
+    d = d.withColumn("_s", F.aggregate(F.sequence(F.lit(1), F.col("periods")), init, acc))
+    mac = F.try_divide(F.col("_s.tpv"), F.col("dirty_price")) / F.col("f")
+    return d.select("bond_id", "trd_exctn_dt", "day_count", F.col("vwap").alias("clean_price"), "accrued", "dirty_price", "ytm",
                     mac.alias("macaulay_duration"), (mac / g).alias("modified_duration"),
-                    (F.try_divide(F.col("_s.ttpv"), F.col("_s.pv")) / (F.col("f") * F.col("f")) / (g * g))
+                    (F.try_divide(F.col("_s.ttpv"), F.col("dirty_price")) / (F.col("f") * F.col("f")) / (g * g))
                     .alias("convexity"))
 
 

@@ -130,6 +130,7 @@ def test_valuation_and_monthly_returns_are_sane(spark, data_root):
     assert len(v) > 0
     assert (v.modified_duration.dropna() > 0).all() and (v.convexity.dropna() > 0).all()
     assert (v.accrued.dropna() >= 0).all()
+    assert v.ytm.notna().mean() > 0.9
     m = bonds.bond_monthly_returns(spark, d).toPandas()
     assert len(m) > 0 and m.ret.notna().any()
     assert not m.duplicated(["bond_id", "month"]).any()
@@ -146,3 +147,18 @@ def test_cleaning_report_matches_job_counts(spark, small, tmp_path):
     assert rep["kept"] == kept
     assert rep["raw_reports"] == rep["duplicate_delivery"] + sum(
         v for k, v in rep.items() if k in ("kept", "ineligible", "cancel_correction", "reversal", "interdealer"))
+
+
+def test_valuation_of_a_bond_between_coupons(spark):
+    # 6% twice a year until 2022-07-01, bought on 2021-04-01: half a period before the next of three coupons
+    day = dt.date.fromisoformat
+    issue = spark.createDataFrame([(1, day("2022-07-01"), day("2018-07-01"), "30/360", 6.0, 2, "F")],
+                                  "bond_id bigint, maturity date, offering_date date, day_count string, coupon double, interest_frequency int, coupon_type string")
+    panel = spark.createDataFrame([(1, day("2021-04-01"), 100.0, 3)], "bond_id bigint, trd_exctn_dt date, vwap double, periods int")
+    r = bonds.bond_valuation_frame(panel, issue.drop("coupon_type"), issue).first()
+    assert r.accrued == pytest.approx(1.5) and r.dirty_price == pytest.approx(101.5)
+    left = 91 / 181
+    value = lambda y: sum(c / (1 + y / 2) ** (k + left) for k, c in enumerate((3, 3, 103)))
+    assert value(r.ytm) == pytest.approx(101.5, abs=1e-3)
+    assert r.modified_duration == pytest.approx(-(value(r.ytm + 1e-5) - value(r.ytm - 1e-5)) / 2e-5 / 101.5, rel=1e-4)
+    assert r.convexity == pytest.approx((value(r.ytm + 1e-3) - 2 * value(r.ytm) + value(r.ytm - 1e-3)) / 1e-6 / 101.5, rel=1e-3)

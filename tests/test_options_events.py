@@ -55,9 +55,23 @@ def test_dividend_growth_literal(spark):
     assert round(got[dt.date(2022, 1, 20)], 2) == 1.15
 
 
+def test_crash_bounds_are_the_index_payoff_in_its_worst_and_best_states(spark):
+    # made-up index: six equally likely levels at expiry, with options at every level
+    levels, growth = [60.0, 80.0, 95.0, 105.0, 120.0, 140.0], 1.02
+    spot = sum(levels) / 6 / growth
+    price = lambda pay: [(k, sum(max(pay * (x - k), 0) for x in levels) / 6 / growth) for k in levels]
+    tails = spark.createDataFrame([(9, 1, 2, growth, price(-1), price(1), spot)], "index_secid int, date int, exdate int, growth double, "
+                                  "puts array<struct<K:double,mid:double>>, calls array<struct<K:double,mid:double>>, spot double")
+    crashes = spark.createDataFrame([(i, 1, 2, i / 6) for i in range(7)], "secid int, date int, exdate int, p_crash double")
+    got = {r.secid: (r.lower, r.upper) for r in op.crash_bounds_frame(crashes, tails).collect()}
+    for i in range(7):
+        assert got[i] == pytest.approx((sum(levels[:i]) / sum(levels), sum(levels[6 - i:]) / sum(levels)))
+
+
 def test_crash_bounds_and_hedges_run(spark, small):
     cb = op.crash_bounds(spark, small).toPandas()
-    assert len(cb) > 0 and (cb.lower <= cb.upper + 1e-12).all()
+    assert len(cb) > 0 and (cb.lower <= cb.upper + 1e-12).all() and not cb.duplicated(["secid", "index_secid", "date", "exdate"]).any()
+    assert cb.index_crash.notna().any() and (cb.index_secid != cb.secid).all()
     hp = op.hedge_pnl(spark, small).toPandas()
     assert set(hp.hedge) == {"delta", "futures"}
     d = hp[hp.hedge == "delta"]
