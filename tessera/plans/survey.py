@@ -61,26 +61,35 @@ def survey_decode_labels_frame(records: DataFrame) -> DataFrame:
         _null_codes("incwage", INCWAGE_MISSING).alias("incwage"))
 
 
-def survey_wage_growth_frame(records: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Survey-weighted median real hourly wage per year and its yearly growth.
+def weighted_median(values: DataFrame, by: str, value: str, weight: str) -> DataFrame:
+    """(by, median): the smallest value at which the cumulative weight reaches half of its group's total.
 
-    Weights are first summed per (year, wage), so repeated wage values
-    collapse before the running-sum window over each year's distinct wages.
+    Weights are first summed in ranges of values a thousandth apart.  That
+    finds the range that holds the median, and only its values are then
+    ordered, so no task holds a whole group.  Values must be above 0.
     """
+    cell = F.floor(F.log(value) * 1000)
+    per_value = values.groupBy(by, value).agg(F.sum(weight).alias("_w")).withColumn("_cell", cell)
+    ordered = lambda w: w.rowsBetween(Window.unboundedPreceding, 0)
+    cells = per_value.groupBy(by, "_cell").agg(F.sum("_w").alias("_cw")).withColumns({
+        "_upto": F.sum("_cw").over(ordered(Window.partitionBy(by).orderBy("_cell"))), "_total": F.sum("_cw").over(Window.partitionBy(by))})
+    half = (cells.where((F.col("_upto") * 2 >= F.col("_total")) & ((F.col("_upto") - F.col("_cw")) * 2 < F.col("_total")))
+            .select(by, "_cell", "_total", (F.col("_upto") - F.col("_cw")).alias("_below")))
+    upto = F.col("_below") + F.sum("_w").over(ordered(Window.partitionBy(by).orderBy(value)))
+    return (per_value.join(half, [by, "_cell"]).withColumn("_upto", upto).where(F.col("_upto") * 2 >= F.col("_total"))
+            .groupBy(by).agg(F.min(value).alias("median")))
+
+
+def survey_wage_growth_frame(records: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Survey-weighted median real hourly wage per year and its yearly growth."""
     r = records.select("line_no", "year", "wkswork1", "asecwt", "cpi99").join(
         decoded.select("line_no", "incwage", "uhrsworkly"), "line_no")
     workers = r.where((F.col("incwage") > 0) & (F.col("wkswork1") > 0) & (F.col("uhrsworkly") > 0)
                       & (F.col("asecwt") > 0) & (F.col("cpi99") > 0))
     wage = F.col("incwage") / (F.col("wkswork1") * F.col("uhrsworkly")) * F.col("cpi99")
-    per_wage = workers.groupBy("year", wage.alias("wage")).agg(
-        F.sum("asecwt").alias("w"), F.count(F.lit(1)).alias("n"))
-    win = Window.partitionBy("year")
-    cum = per_wage.withColumns({
-        "_cum": F.sum("w").over(win.orderBy("wage").rowsBetween(Window.unboundedPreceding, 0)),
-        "_tot": F.sum("w").over(win), "_n": F.sum("n").over(win)})
-    med = (cum.where(F.col("_cum") * 2 >= F.col("_tot"))
-           .groupBy("year").agg(F.min("wage").alias("median_wage"), F.first("_n").alias("n_workers")))
+    workers = workers.select("year", wage.alias("wage"), "asecwt")
+    med = (weighted_median(workers, "year", "wage", "asecwt").withColumnRenamed("median", "median_wage")
+           .join(workers.groupBy("year").agg(F.count(F.lit(1)).alias("n_workers")), "year"))
     prev = med.select((F.col("year") + 1).alias("year"), F.col("median_wage").alias("_prev"))
     return (med.join(prev, "year", "left")
-            .select("year", F.col("n_workers").cast("bigint").alias("n_workers"), "median_wage",
-                    (F.try_divide(F.col("median_wage"), F.col("_prev")) - 1.0).alias("growth")))
+            .select("year", "n_workers", "median_wage", (F.try_divide(F.col("median_wage"), F.col("_prev")) - 1.0).alias("growth")))

@@ -50,3 +50,32 @@ def test_bars_include_open_bars(spark, tmp_path):
     st.run_stream_bars(spark, landing, out, ckpt)
     r = st.read_stream_bars(spark, out).collect()
     assert len(r) == 1 and (r[0].open, r[0].high, r[0].low, r[0].close, r[0].n_trades) == (10.0, 12.0, 10.0, 11.0, 3)
+
+
+def test_totals_read_new_files_only(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / x) for x in ("in", "out", "ck"))
+    os.makedirs(landing)
+    _land(spark, [_tick(1, 1), _tick(2, 2)], landing, "a")
+    st.run_group_stats(spark, landing, out, ckpt)
+    _land(spark, [_tick(2, 2), _tick(3, 3, price=16.0)], landing, "b")
+    query = st.run_group_stats(spark, landing, out, ckpt)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("X", 3, 15, 12.0)]
+
+
+def _received(seq, event_minute, recv_second, price=10.0):
+    at = lambda minute, second: dt.datetime(2024, 1, 2, 15, minute, second, tzinfo=dt.timezone.utc)
+    return (at(event_minute, 0), at(50, recv_second), "X", 1, seq, "T", "B", price, 5, None, None, None, None)
+
+
+def test_bars_drop_trades_late_within_and_across_batches(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / x) for x in ("in", "out", "ck"))
+    os.makedirs(landing)
+    # minute 10 arrives before minute 20 and stays; minute 14 arrives after it, six minutes late, and goes; 15 is just in time
+    _land(spark, [_received(4, 15, 4), _received(3, 14, 3), _received(2, 20, 2), _received(1, 10, 1)], landing, "a")
+    st.run_stream_bars(spark, landing, out, ckpt)
+    # a replay and a late trade after a restart, and a second trade for a bar already written
+    _land(spark, [_received(2, 20, 5), _received(5, 13, 6), _received(6, 20, 7, price=12.0)], landing, "b")
+    st.run_stream_bars(spark, landing, out, ckpt)
+    got = {r.bar_start.astimezone(dt.timezone.utc).minute: (r.n_trades, r.close) for r in st.read_stream_bars(spark, out).collect()}
+    assert got == {10: (1, 10.0), 15: (1, 10.0), 20: (2, 12.0)}

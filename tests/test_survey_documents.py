@@ -1,5 +1,5 @@
 import json
-
+import random
 
 from tessera.plans import documents, survey
 from tessera.sources.fixed_width import read_numbered_lines
@@ -108,3 +108,16 @@ def test_signature_of_numbers_and_broken_documents(spark):
     new = spark.createDataFrame([(1, tagged[:-1] + ', "x": 1e2}'), (2, "{broken"), (3, "{broke"), (4, '{"x": 1e400}')], "doc_id long, doc string")
     got = {r.doc_id: r.status for r in documents.content_signature_frame(old, new).collect()}
     assert got == {1: "same", 2: "same", 3: "changed", 4: "same"}
+
+
+def test_weighted_median_equals_sorting(spark):
+    rng = random.Random(5)
+    rows = [(g, rng.choice([1.0, 1.0001, 2.5, 7.0, 7.0]) * rng.choice([1, 1, 10]), rng.randint(1, 9)) for g in range(20) for _ in range(rng.randint(1, 40))]
+    got = {r.g: r["median"] for r in survey.weighted_median(spark.createDataFrame(rows, "g int, v double, w bigint"), "g", "v", "w").collect()}
+    for g in range(20):
+        own, upto = sorted((v, w) for k, v, w in rows if k == g), 0
+        for v, w in own:
+            upto += w
+            if 2 * upto >= sum(x for _, x in own):
+                assert got[g] == v
+                break
