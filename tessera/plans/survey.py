@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.fixed_width import slice_fields
+from ..sources.store import materialize
 
 # Codebook layout: variable, first and last character (1-based), type.
 CODEBOOK_LAYOUT = (
@@ -81,15 +82,18 @@ def weighted_median(values: DataFrame, by: str, value: str, weight: str) -> Data
 
 
 def survey_wage_growth_frame(records: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Survey-weighted median real hourly wage per year and its yearly growth."""
+    """Survey-weighted median real hourly wage per year and its yearly growth.
+
+    The wages are written once, as the median reads them several times.
+    """
     r = records.select("line_no", "year", "wkswork1", "asecwt", "cpi99").join(
         decoded.select("line_no", "incwage", "uhrsworkly"), "line_no")
     workers = r.where((F.col("incwage") > 0) & (F.col("wkswork1") > 0) & (F.col("uhrsworkly") > 0)
                       & (F.col("asecwt") > 0) & (F.col("cpi99") > 0))
     wage = F.col("incwage") / (F.col("wkswork1") * F.col("uhrsworkly")) * F.col("cpi99")
-    workers = workers.select("year", wage.alias("wage"), "asecwt")
+    workers = materialize(workers.select("year", wage.alias("wage"), "asecwt"), "wages")
     med = (weighted_median(workers, "year", "wage", "asecwt").withColumnRenamed("median", "median_wage")
            .join(workers.groupBy("year").agg(F.count(F.lit(1)).alias("n_workers")), "year"))
-    prev = med.select((F.col("year") + 1).alias("year"), F.col("median_wage").alias("_prev"))
-    return (med.join(prev, "year", "left")
-            .select("year", "n_workers", "median_wage", (F.try_divide(F.col("median_wage"), F.col("_prev")) - 1.0).alias("growth")))
+    years = Window.orderBy("year")  # one row per year
+    prev = F.when(F.lag("year").over(years) == F.col("year") - 1, F.lag("median_wage").over(years))
+    return med.select("year", "n_workers", "median_wage", (F.try_divide(F.col("median_wage"), prev) - 1.0).alias("growth"))
