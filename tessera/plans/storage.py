@@ -81,7 +81,9 @@ def publish_table(df: DataFrame, name: str, location_root: str | None = None) ->
     Each publication writes a fresh folder under the shared location and
     points the catalog entry at it, so a reader never sees a half-replaced
     table and a publication interrupted before the catalog update leaves the
-    previous version in place.  Returns the new data folder.
+    previous version in place.  While the columns stay the same the entry is
+    only pointed elsewhere; with other columns it is dropped and made anew.
+    Returns the new data folder.
     """
     spark = df.sparkSession
     root = location_root or shared_dir(spark)
@@ -90,6 +92,11 @@ def publish_table(df: DataFrame, name: str, location_root: str | None = None) ->
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/{db}.db'")
     path = new_output_dir(spark, name.replace(".", "-"))
     df.write.parquet(path)
+    fields = lambda d: [(f.name, f.dataType) for f in d.schema]
+    if spark.catalog.tableExists(name) and fields(spark.table(name)) == fields(df):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return path
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     return path

@@ -163,7 +163,10 @@ FROM h GROUP BY symbol, minute
 # --------------------------------------------------------------------------- #
 
 def _venues(quotes: DataFrame) -> list[int]:
-    """Distinct venue ids (a handful of exchanges, so a tiny driver-side list)."""
+    """Distinct venue ids (a handful of exchanges, so a tiny driver-side list).
+
+    Replays change nothing here, so callers may pass quotes as delivered.
+    """
     return sorted(r[0] for r in quotes.select("publisher_id").distinct().collect() if r[0] is not None)
 
 
@@ -211,7 +214,8 @@ def bbo_frame(quotes: DataFrame, venues: list[int] | None = None) -> DataFrame:
 
 def best_bid_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidated best bid and offer across venues after every quote."""
-    return bbo_frame(quotes_of(_ticks(spark, data_dir)))
+    ticks = _ticks(spark, data_dir)
+    return bbo_frame(quotes_of(ticks), _venues(ticks.where(F.col("action") == "Q")))
 
 
 BBO_CTE = """
@@ -351,7 +355,7 @@ FROM m
 # Book depth from venue quotes
 # --------------------------------------------------------------------------- #
 
-def book_depth_frame(quotes: DataFrame, width_seconds: int = 60, levels: int = 5) -> DataFrame:
+def book_depth_frame(quotes: DataFrame, width_seconds: int = 60, levels: int = 5, venues: list[int] | None = None) -> DataFrame:
     """Resting size at the best price levels at each interval end.
 
     Each venue's latest quote (top of its book) standing at an interval's end
@@ -360,7 +364,7 @@ def book_depth_frame(quotes: DataFrame, width_seconds: int = 60, levels: int = 5
     side are kept (level 1 = best).  Intervals are those in which the symbol
     quoted; a venue's quote carries over later intervals of the day.
     """
-    venues = _venues(quotes)
+    venues = venues if venues is not None else _venues(quotes)
     q = quotes.withColumns({"day": utc_date("ts_event"), "interval_end": F.timestamp_micros(
         F.unix_micros(floor_timestamp("ts_event", width_seconds)) + width_seconds * 1_000_000)})
     last = (q.groupBy("symbol", "day", "interval_end", "publisher_id")
@@ -386,7 +390,8 @@ def book_depth_frame(quotes: DataFrame, width_seconds: int = 60, levels: int = 5
 
 def book_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best five price levels per side at each one-minute interval end."""
-    return book_depth_frame(quotes_of(_ticks(spark, data_dir)))
+    ticks = _ticks(spark, data_dir)
+    return book_depth_frame(quotes_of(ticks), venues=_venues(ticks.where(F.col("action") == "Q")))
 
 
 # --------------------------------------------------------------------------- #

@@ -84,3 +84,12 @@ def test_year_slices_hold_every_row_once():
         slices = st.year_slices("d", years)
         assert con.execute("SELECT " + ", ".join(f"count(*) FILTER (WHERE {s})" for s in slices) + " FROM t").fetchone()[-1] == 1
         assert con.execute("SELECT count(*) FROM t WHERE " + " + ".join(f"coalesce(({s})::INT, 0)" for s in slices) + " = 1").fetchone()[0] == 41
+
+
+def test_publishing_again_replaces_rows_and_columns(spark):
+    name = "published_twice"
+    first = st.publish_table(spark.range(3), name)
+    second = st.publish_table(spark.range(5), name)
+    assert first != second and spark.table(name).count() == 5
+    st.publish_table(spark.range(2).selectExpr("id", "id * 2 AS twice"), name)
+    assert spark.table(name).columns == ["id", "twice"] and spark.table(name).count() == 2
