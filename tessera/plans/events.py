@@ -257,61 +257,78 @@ def hazard_panel(monthly: DataFrame, dist: DataFrame, events: DataFrame) -> Data
     return m.withColumn("duration", (month_index("month") - month_index("_start")).cast("int")).drop("_start")
 
 
-def fit_cox(panel: DataFrame, covariates=("x_mom", "x_dy"), iterations: int = 12, tol: float = 1e-9) -> np.ndarray:
+def _with_risk(panel: DataFrame, covariates, beta) -> DataFrame:
+    """``panel`` with ``eta`` = x'b, its greatest value ``top`` among equal durations, and ``risk`` = exp(eta - top), at most 1."""
+    eta = sum((F.col(c) * float(b) for c, b in zip(covariates, beta)), F.lit(0.0))
+    scored = panel.withColumn("eta", eta)
+    tops = scored.groupBy("duration").agg(F.max("eta").alias("top"))
+    return scored.join(F.broadcast(tops), "duration").withColumn("risk", F.exp(F.col("eta") - F.col("top")))
+
+
+def fit_cox(panel: DataFrame, covariates=("x_mom", "x_dy"), iterations: int = 50, tol: float = 1e-9) -> np.ndarray:
     """Breslow partial-likelihood fit by Newton's method.
 
     Each iteration is one Spark aggregation: per duration, sums of
     exp(x'b), exp(x'b) x and exp(x'b) x x' over the risk set and the event
     sums; the few resulting numbers (a model-sized result) are combined on
-    the driver.
+    the driver.  A step that lowers the likelihood, as a single extreme
+    covariate can cause, is halved until it does not.
     """
     k = len(covariates)
-    beta = np.zeros(k)
+    best, best_beta, step = -np.inf, np.zeros(k), np.zeros(k)
     for _ in range(iterations):
-        eta = sum(F.col(c) * float(b) for c, b in zip(covariates, beta)) if k else F.lit(0.0)
-        r = F.exp(eta)
-        aggs = [F.sum(r).alias("s0"), F.sum("event").alias("d")]
+        beta = best_beta + step
+        r = F.col("risk")
+        aggs = [F.first("top").alias("top"), F.sum(r).alias("s0"), F.sum("event").alias("d")]
         aggs += [F.sum(r * F.col(c)).alias(f"s1_{i}") for i, c in enumerate(covariates)]
         aggs += [F.sum(r * F.col(a) * F.col(b)).alias(f"s2_{i}_{j}")
                  for i, a in enumerate(covariates) for j, b in enumerate(covariates) if j >= i]
         aggs += [F.sum(F.col("event") * F.col(c)).alias(f"xe_{i}") for i, c in enumerate(covariates)]
-        rows = panel.groupBy("duration").agg(*aggs).where(F.col("d") > 0).collect()
+        rows = _with_risk(panel, covariates, beta).groupBy("duration").agg(*aggs).where(F.col("d") > 0).collect()
         if not rows:
             return beta
-        grad, hess = np.zeros(k), np.zeros((k, k))
+        likelihood, grad, hess = 0.0, np.zeros(k), np.zeros((k, k))
         for row in rows:
             s0, d = row["s0"], row["d"]
+            xe = np.array([row[f"xe_{i}"] for i in range(k)])
             s1 = np.array([row[f"s1_{i}"] for i in range(k)])
             s2 = np.zeros((k, k))
             for i in range(k):
                 for j in range(i, k):
                     s2[i, j] = s2[j, i] = row[f"s2_{i}_{j}"]
-            grad += np.array([row[f"xe_{i}"] for i in range(k)]) - d * s1 / s0
+            likelihood += xe @ beta - d * (row["top"] + np.log(s0))
+            grad += xe - d * s1 / s0
             hess -= d * (s2 / s0 - np.outer(s1, s1) / s0 ** 2)
+        if not likelihood >= best - 1e-9 * abs(best):
+            step = step / 2
+            continue
+        best, best_beta = likelihood, beta
         try:
-            step = np.linalg.solve(hess, grad)
+            step = -np.linalg.solve(hess, grad)
         except np.linalg.LinAlgError:
             break
-        beta = beta - step
-        if np.max(np.abs(step)) < tol:
+        if not np.isfinite(step).all():
             break
-    return beta
+        if np.max(np.abs(step), initial=0.0) < tol:
+            return best_beta + step
+    return best_beta
 
 
 def hazard_scores_frame(panel: DataFrame, cutoff: _dt.date, covariates=("x_mom", "x_dy")) -> DataFrame:
     """Fit on months before ``cutoff``; score later months with P(event) = 1 - exp(-H0 e^{x'b}).
 
     H0 is the Breslow baseline hazard of the security's duration, estimated
-    on the fitting months.  Scores are ranked into quintile portfolios each
-    month (5 = most likely to raise its dividend).
+    on the fitting months, and kept as a logarithm.  Scores are ranked into
+    quintile portfolios each month (5 = most likely to raise its dividend).
     """
     train = panel.where(F.col("month") < F.lit(cutoff))
     beta = fit_cox(train, covariates)
     eta = sum((F.col(c) * float(b) for c, b in zip(covariates, beta)), F.lit(0.0))
-    base = (train.withColumn("_r", F.exp(eta)).groupBy("duration")
-            .agg((F.sum("event") / F.sum("_r")).alias("h0")))
+    events = F.sum("event")
+    base = _with_risk(train, covariates, beta).groupBy("duration").agg(
+        F.when(events > 0, F.log(events) - F.first("top") - F.log(F.sum("risk"))).alias("log_h0"))
     test = panel.where(F.col("month") >= F.lit(cutoff)).join(base, "duration", "left")
-    score = 1.0 - F.exp(-F.coalesce("h0", F.lit(0.0)) * F.exp(eta))
+    score = F.when(F.col("log_h0").isNull(), 0.0).otherwise(1.0 - F.exp(-F.exp(F.col("log_h0") + eta)))
     out = test.select("permno", "month", "duration", *covariates, "event", score.alias("score"))
     q = Window.partitionBy("month").orderBy("score")
     out = out.withColumn("quintile", F.ntile(5).over(q))

@@ -1,5 +1,7 @@
+import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,15 @@ def test_crash_bounds_and_hedges_run(spark, small):
 def test_hazard_scores_run(spark, data_root):
     hs = ev.hazard_scores(spark, f"{data_root}/sf0.1").toPandas()
     assert len(hs) > 0 and hs.score.between(0, 1).all()
+
+
+def test_hazard_fit_survives_an_extreme_yield(spark):
+    # made-up panel: events come with higher yields, and one of them with a yield of 100%
+    months = [dt.date(2020 + m // 12, m % 12 + 1, 1) for m in range(30)]
+    rows = [(i, d, m % 6, (i * 7 + m) % 11 / 100, 1.0 if (i, m) == (0, 11) else (i * 5 + m) % 13 / 200, int((i * 5 + m) % 13 > 9 and (i + m) % 2))
+            for i in range(40) for m, d in enumerate(months)]
+    panel = spark.createDataFrame(rows, "permno bigint, month date, duration int, x_mom double, x_dy double, event int")
+    got = ev.hazard_scores_frame(panel, dt.date(2022, 1, 1)).toPandas()
+    assert len(got) == 40 * 6 and got.score.between(0, 1).all() and np.isfinite(got[["beta_x_mom", "beta_x_dy"]]).all(axis=None)
+    usual = ev.fit_cox(panel.where("x_dy < 0.5"))
+    assert usual[1] > 1
