@@ -113,12 +113,10 @@ def ingest_new_months(spark: SparkSession, source: DataFrame, target_path: str,
     dynamic partition overwrite: a partition appears whole at job commit, and
     after an interrupted run the next run writes the missing months only.
     """
+    # the few stored months are looked up first, so that the write does not read the target and rows move once
     have = stored_months(spark, target_path)
-    new = source.join(have, list(PARTITION_COLS), "left_anti")
-    # cut lineage: the write must not re-read the target while replacing partitions
-    staging = new_output_dir(spark, "ingest-staging")
-    new.write.parquet(staging)
-    overwrite_partitions(spark.read.parquet(staging), target_path)
+    have = spark.createDataFrame(have.collect(), have.schema)
+    overwrite_partitions(source.join(F.broadcast(have), list(PARTITION_COLS), "left_anti"), target_path)
     return read_month_store(spark, target_path, data_schema)
 
 

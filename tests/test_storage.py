@@ -93,3 +93,16 @@ def test_publishing_again_replaces_rows_and_columns(spark):
     assert first != second and spark.table(name).count() == 5
     st.publish_table(spark.range(2).selectExpr("id", "id * 2 AS twice"), name)
     assert spark.table(name).columns == ["id", "twice"] and spark.table(name).count() == 2
+
+
+def test_new_months_are_written_once(spark, tmp_path, monkeypatch):
+    raw = spark.createDataFrame([tuple({"msg_id": i, "year": 2020, "month": m}.get(f.name) for f in SCHEMAS["bond_trades"]) for i, m in ((1, 1), (2, 2), (2, 2), (3, 3))], SCHEMAS["bond_trades"])
+    path = str(tmp_path / "t")
+    store.write_month_store(raw.where("month = 1"), path)
+    written, overwrite = [], store.overwrite_partitions
+    monkeypatch.setattr(store, "overwrite_partitions", lambda df, to: written.append(df) or overwrite(df, to))
+    for _ in range(2):
+        got = st.ingest_trade_months(spark, raw.union(raw.where("month = 1")), path)
+        assert sorted(r.msg_id for r in got.collect()) == [1, 2, 2, 3]
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
