@@ -174,6 +174,8 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- #
 
 RFF_PREDICTORS = ("dy", "mom12", "vol12")
+#: Months of one security whose ridge fits are solved together.
+MONTHS_AT_A_TIME = 128
 _RFF_SCHEMA = T.StructType([T.StructField("permno", T.LongType()), T.StructField("seed", T.IntegerType()),
                             T.StructField("n_features", T.IntegerType()), T.StructField("shrinkage", T.DoubleType()),
                             T.StructField("n_oos", T.LongType()), T.StructField("r2", T.DoubleType()),
@@ -181,23 +183,30 @@ _RFF_SCHEMA = T.StructType([T.StructField("permno", T.LongType()), T.StructField
                            + [T.StructField(f"importance_{p}", T.DoubleType()) for p in RFF_PREDICTORS])
 
 
-def _rff_predictions(X: np.ndarray, y: np.ndarray, W: np.ndarray, z: float, window: int) -> np.ndarray:
-    """Out-of-sample predictions of y[t] from a ridge fit on the previous ``window`` rows (dual form)."""
-    n = len(y)
-    pred = np.full(n, np.nan)
-    for t in range(window, n):
-        tr = slice(t - window, t)
-        mu, sd = X[tr].mean(0), X[tr].std(0)
+def _rff_predictions(X: np.ndarray, y: np.ndarray, W: np.ndarray, shrinkages, window: int) -> list[np.ndarray]:
+    """For each shrinkage, out-of-sample predictions of y[t] from a ridge fit on the previous ``window`` rows.
+
+    Up to ``MONTHS_AT_A_TIME`` months are solved together, in the smaller of
+    the two equivalent forms: one unknown for each feature or for each row.
+    """
+    n, P = len(y), W.shape[1]
+    preds = [np.full(n, np.nan) for _ in shrinkages]
+    for first in range(window, n, MONTHS_AT_A_TIME):
+        at = np.arange(first, min(first + MONTHS_AT_A_TIME, n))
+        rows = at[:, None] + np.arange(-window, 1)
+        past = X[rows[:, :-1]]
+        mu, sd = past.mean(1, keepdims=True), past.std(1, keepdims=True)
         sd[sd == 0] = 1.0
-        Xs = (X[tr] - mu) / sd
-        xt = (X[t] - mu) / sd
-        P = W.shape[1]
-        Z = np.hstack([np.sin(Xs @ W), np.cos(Xs @ W)]) / np.sqrt(P)
-        zt = np.hstack([np.sin(xt @ W), np.cos(xt @ W)]) / np.sqrt(P)
-        K = Z @ Z.T
-        alpha = np.linalg.solve(K + z * window * np.eye(window), y[tr])
-        pred[t] = zt @ (Z.T @ alpha)
-    return pred
+        angles = (X[rows] - mu) / sd @ W
+        features = np.concatenate([np.sin(angles), np.cos(angles)], axis=2) / np.sqrt(P)
+        Z, z_now, target = features[:, :-1], features[:, -1:], y[rows[:, :-1]][:, :, None]
+        Zt = Z.transpose(0, 2, 1)
+        few = 2 * P < window
+        K, right = (Zt @ Z, Zt @ target) if few else (Z @ Zt, target)
+        for pred, z in zip(preds, shrinkages):
+            found = np.linalg.solve(K + z * window * np.eye(K.shape[1]), right)
+            pred[at] = (z_now @ (found if few else Zt @ found))[:, 0, 0]
+    return preds
 
 
 def _rff_group(sizes, shrinkages, window, gamma):
@@ -209,24 +218,26 @@ def _rff_group(sizes, shrinkages, window, gamma):
         rows = []
         if len(y) <= window:
             return pd.DataFrame(rows, columns=[f.name for f in _RFF_SCHEMA.fields])
+
+        def score(p):
+            ok = ~np.isnan(p)
+            r2 = 1 - np.sum((y[ok] - p[ok]) ** 2) / np.sum(y[ok] ** 2) if np.sum(y[ok] ** 2) > 0 else np.nan
+            strat = p[ok] * y[ok]
+            sharpe = strat.mean() / strat.std() * np.sqrt(12) if strat.std() > 0 else np.nan
+            return r2, sharpe, int(ok.sum())
         rng = np.random.default_rng(seed)
         for P in sizes:
             W = rng.normal(0.0, gamma, size=(X.shape[1], P))
-            for z in shrinkages:
-                def score(Xin):
-                    p = _rff_predictions(Xin, y, W, z, window)
-                    ok = ~np.isnan(p)
-                    r2 = 1 - np.sum((y[ok] - p[ok]) ** 2) / np.sum(y[ok] ** 2) if np.sum(y[ok] ** 2) > 0 else np.nan
-                    strat = p[ok] * y[ok]
-                    sharpe = strat.mean() / strat.std() * np.sqrt(12) if strat.std() > 0 else np.nan
-                    return r2, sharpe, int(ok.sum())
-                r2, sharpe, n = score(X)
-                imps = []
-                for j in range(X.shape[1]):
-                    Xd = X.copy()
-                    Xd[:, j] = 0.0
-                    imps.append(r2 - score(Xd)[0])
-                rows.append((permno, seed, P, float(z), n, r2, sharpe, *imps))
+            def scores(Xin):
+                return [score(p) for p in _rff_predictions(Xin, y, W, shrinkages, window)]
+            full, without = scores(X), []
+            for j in range(X.shape[1]):
+                Xd = X.copy()
+                Xd[:, j] = 0.0
+                without.append(scores(Xd))
+            for i, z in enumerate(shrinkages):
+                r2, sharpe, n = full[i]
+                rows.append((permno, seed, P, float(z), n, r2, sharpe, *[r2 - w[i][0] for w in without]))
         return pd.DataFrame(rows, columns=[f.name for f in _RFF_SCHEMA.fields])
     return fn
 

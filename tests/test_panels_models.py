@@ -76,3 +76,19 @@ def test_short_series_have_no_scores(spark):
     rows = [(1, d, 10.0 + i) for i, d in enumerate(months)] + [(2, d, 5.0) for d in months[20:]] + [(3, d, 5.0) for d in months[:20]]
     got = models.forecast_backtest_frame(spark.createDataFrame(rows, "permno bigint, month date, y double")).collect()
     assert sorted({(r.permno, r.n_train, r.n_test, r.rmse is None) for r in got}) == [(1, 24, 12, False), (2, 4, 12, True)]
+
+
+def test_random_feature_forecasts_equal_single_ridge_fits():
+    rng = np.random.default_rng(5)
+    X, y, window = rng.normal(size=(200, 3)), rng.normal(size=200), 36
+    for P in (2, 32):
+        W = rng.normal(size=(3, P))
+        got = models._rff_predictions(X, y, W, (0.1, 10.0), window)
+        for z, pred in zip((0.1, 10.0), got):
+            assert np.isnan(pred[:window]).all()
+            for t in (window, 170, 199):
+                past = X[t - window:t]
+                features = lambda x: np.hstack([np.sin(x @ W), np.cos(x @ W)]) / np.sqrt(P)
+                Z, now = features((past - past.mean(0)) / past.std(0)), features((X[t] - past.mean(0)) / past.std(0))
+                want = now @ np.linalg.solve(Z.T @ Z + z * window * np.eye(2 * P), Z.T @ y[t - window:t])
+                assert abs(pred[t] - want) < 1e-9
