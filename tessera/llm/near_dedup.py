@@ -38,7 +38,7 @@ HALVES, MINIMA = 8, 2
 CROWDED = 16
 #: Members of a table that are compared with all others in one round, at most; the first rounds take fewer.
 AT_A_TIME = 1024
-#: Shingles are counted by this many bits of their hashes; the counts (8 MB) are sent to all executors.
+#: Shingles are counted by this many bits of their hashes; the counts (4 MB) are sent to all executors.
 COUNT_BITS = 20
 #: 64-bit words in a parity sketch.
 SKETCH = 16
@@ -134,7 +134,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """How many of the texts' shingles have each value of the first ``COUNT_BITS`` bits."""
+    """How many of the texts' shingles have each value of the first ``COUNT_BITS`` bits; 1 also stands for none."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for b in batches:
@@ -143,9 +143,15 @@ def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
         places = np.flatnonzero(total)
         yield pd.DataFrame({"place": places, "n": total[places]})
 
-    found = texts.select("text").mapInPandas(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-    counts[found["place"]] = found["n"]
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"places": [b["place"].to_numpy("<u4").tobytes()], "counts": [b["n"].clip(upper=2**32 - 1).to_numpy("<u4").tobytes()]})
+
+    found = texts.select("text").mapInPandas(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).where("n > 1")
+    counts = np.ones(1 << COUNT_BITS, dtype=np.uint32)
+    # a million counts come as bytes, as one object for each would fill the memory of the session's process
+    for places, n in found.mapInPandas(pack, "places binary, counts binary").collect():
+        counts[np.frombuffer(places, "<u4")] = np.frombuffer(n, "<u4")
     return counts
 
 

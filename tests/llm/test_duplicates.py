@@ -1,12 +1,14 @@
 """Exact copies, near copies, shared lines and shared passages against plain versions."""
 
 import os
+import tracemalloc
 from collections import defaultdict
 
 import duckdb
 import numpy as np
 import pytest
 from corpora import frame, odd_texts, rows_by_id, sha, words
+from pyspark.sql import functions as F
 
 from tessera.llm import exact_dedup, line_dedup, near_dedup, substring_dedup
 
@@ -133,6 +135,24 @@ def test_rare_shingles_meet_in_all_similar_pairs(spark):
     assert all(any(held[i][k] for k in held[i].keys() & held[j].keys()) for i, j in pairs)
 
 
+def test_shingle_counts_take_little_memory(spark):
+    words = F.transform(F.sequence(F.lit(0), F.lit(300_000)), lambda x: F.concat(F.lit("w"), x.cast("string")))
+    texts = spark.range(2).select(F.concat_ws(" ", words).alias("text"))
+    found = near_dedup.shingle_set(texts.first().text, 4) >> np.uint64(64 - near_dedup.COUNT_BITS)
+    want = np.maximum(1, 2 * np.bincount(found.astype(np.int64), minlength=1 << near_dedup.COUNT_BITS))
+    arrow = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    tracemalloc.start()
+    try:
+        got = near_dedup._shingle_counts(texts, 4)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
+    assert peak < 20e6
+    assert (got == want).all()
+
+
 def test_near_duplicates_of_table(spark, small):
     rows = sorted(spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect())
     assert [r.doc_id for r in rows] == list(range(len(rows)))
