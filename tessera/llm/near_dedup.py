@@ -10,12 +10,14 @@ that did not join the table's largest component, a few at a time, until no two
 are left that are neither compared nor connected.  So no link between groups
 is lost, and no group is expanded into all of its pairs.
 
+Two members of a table are compared only if their parity sketches allow it:
+every shingle flips one bit of a set's sketch, so two sets differ in at least
+as many shingles as their sketches do in bits.
+
 Texts with a long passage in common may fill a table without being similar.
 Such a table is split by rare shingles: two sets that overlap enough share one
 of their rarest, however the rest is ordered, so only texts with a rare shingle
-in common are compared, and only if their parity sketches allow it: every
-shingle flips one bit of a set's sketch, so two sets differ in at least as many
-shingles as their sketches do in bits.
+in common are compared.
 """
 
 from __future__ import annotations
@@ -64,7 +66,7 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
-    """The size of each document's shingle set, 128 bits naming the set, its short hashes, and its counts in 64 hash ranges."""
+    """The size of each document's shingle set, 128 bits naming the set, its short hashes, and its parity sketch."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
@@ -72,30 +74,27 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 found = shingle_set(text, size)
                 halves = mix(_minima(found).reshape(-1, MINIMA)).sum(axis=1, dtype=np.uint64) if len(found) else found
                 named = np.array([found.sum(dtype=np.uint64), mix(found).sum(dtype=np.uint64)]).astype(np.int64)
-                out.append((doc_id, len(found), named[0], named[1], halves.astype(np.int64),
-                            np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=64).astype("<u4").tobytes()))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_a", "set_b", "halves", "ranges"])
+                out.append((doc_id, len(found), named[0], named[1], halves.astype(np.int64), parity_sketch(found)))
+            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_a", "set_b", "halves", "sketch"])
 
     return docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, halves array<bigint>, ranges binary")
-
+        sign, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, halves array<bigint>, sketch array<bigint>")
 
-def _possible(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) whose sets could overlap enough: in no hash range can they share more than the smaller count."""
-    def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            counts = [np.frombuffer(b"".join(rows[c]), "<u4").reshape(-1, 64) for c in ("ranges_a", "ranges_b")]
-            both = np.minimum(*counts).sum(axis=1)
-            yield rows.loc[100 * both >= percent * (counts[0].sum(axis=1) + counts[1].sum(axis=1) - both), ["a", "b"]]
 
-    for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("ranges").alias(f"ranges_{side}")), side)
-    near = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    return near.select("a", "b", "ranges_a", "ranges_b").mapInPandas(bound, "a bigint, b bigint")
+def _possible(a: DataFrame, b: DataFrame, percent: int) -> DataFrame:
+    """(a, b, of_a, of_b): members of ``a`` and ``b`` in one table whose sets could overlap enough, and the components they are of."""
+    apart = " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(SKETCH))
+    smaller_first = "(a.first or a.n > b.n) and (b.first or b.n > a.n)"
+    near_sizes = f"least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent}"
+    near_sketches = f"({apart}) * {100 + percent} <= (a.n + b.n) * {100 - percent}"
+    met = a.alias("a").join(b.alias("b"), F.expr(f"a.key = b.key and a.component <> b.component and {smaller_first} and {near_sizes} and {near_sketches}"))
+    ends = [F.struct(f"{x}.doc_id", f"{x}.component") for x in "ab"]
+    return met.select(F.least(*ends).alias("x"), F.greatest(*ends).alias("y")).distinct().select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.component").alias("of_a"), F.col("y.component").alias("of_b"))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The (a, b) whose full shingle sets overlap by ``percent`` of their union or more."""
+    """(a, b): the components of the ``pairs`` whose full shingle sets overlap by ``percent`` of their union or more."""
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, of_a = None, None
         for rows in batches:
@@ -106,7 +105,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
                 of_b = shingle_set(text_b, size)
                 both = len(np.intersect1d(of_a, of_b, assume_unique=True))
                 keep.append(100 * both >= percent * (len(of_a) + len(of_b) - both))
-            yield rows.loc[keep, ["a", "b"]]
+            yield rows.loc[keep, ["of_a", "of_b"]].drop_duplicates().set_axis(["a", "b"], axis=1)
 
     with_b = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return with_b.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").mapInPandas(verify, "a bigint, b bigint")
@@ -199,18 +198,25 @@ def _open_tables(members: DataFrame, known: DataFrame) -> DataFrame:
         *members.columns, "component", side.alias("side"), F.least("outside", "firsts").alias("size")), "open-tables")
 
 
-def _components(keys: DataFrame, sizes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _merged(known: DataFrame, links: DataFrame) -> DataFrame:
+    """``known`` (node, component) after joining the components that ``links`` (a, b) connect."""
+    joined = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("least"))
+    nodes = known.union(joined.select("component", "component")).distinct()
+    return materialize(nodes.join(joined, "component", "left").select("node", F.coalesce("least", "component").alias("component")), "components")
+
+
+def _components(keys: DataFrame, sketches: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(node, component) of the documents linked with others that share a table of ``keys`` (key, doc_id) with them."""
     heads = keys.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail").drop("tail")
-    members = materialize(keys.join(heads, "key").where("doc_id <> head"), "tables")
-    pairs = members.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    texts = materialize(texts.join(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"), "doc_id", "left_semi"), "candidates")
-    members = members.select("key", "doc_id", F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("first"), F.lit(None).cast("array<bigint>").alias("sketch"))
-    apart = " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(SKETCH))
+    members = materialize(keys.join(heads, "key").join(sketches, "doc_id").select(
+        "key", "doc_id", "n", F.lit(True).alias("first"), "sketch", F.col("doc_id").alias("component"), (F.col("doc_id") == F.col("head")).alias("leads")), "tables")
+    texts = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
+    pairs = _possible(members.where("leads"), members.where("not leads"), percent)
+    members = members.where("not leads").drop("component", "leads")
     known, turn = None, 0
     while True:
-        links = _similar(materialize(_possible(pairs, sizes, percent), "pairs"), texts, size, percent)
-        known = connected_components(materialize(links if known is None else links.union(known), "links"))
+        links = materialize(_similar(pairs, texts, size, percent), "links")
+        known = connected_components(links) if known is None else _merged(known, links)
         held = _open_tables(members, known)
         full = held.where(F.col("size") > CROWDED)
         if not turn and not full.isEmpty():
@@ -223,12 +229,7 @@ def _components(keys: DataFrame, sizes: DataFrame, texts: DataFrame, size: int,
         at_a_time = min(AT_A_TIME, CROWDED ** turn)
         draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
         held = held.withColumn("leads", F.col("side") & (draw * F.col("size") < at_a_time))
-        a, b = held.where("leads").alias("a"), held.alias("b")
-        smaller_first = "(a.first or a.n > b.n) and (b.first or b.n > a.n)"
-        near_sizes = f"least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent}"
-        near_sketches = f"coalesce({apart}, 0) * {100 + percent} <= (a.n + b.n) * {100 - percent}"
-        pairs = a.join(b, F.expr(f"a.key = b.key and a.component <> b.component and {smaller_first} and {near_sizes} and {near_sketches}")).select(
-            F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+        pairs = _possible(held.where("leads"), held, percent)
         members = held.where((F.col("size") > at_a_time) & ~F.col("leads")).select(*members.columns)
 
 
@@ -246,13 +247,13 @@ def near_duplicates_frame(docs: DataFrame, shingle_words: int = 5, percent: int
     same = ["n_shingles", "set_a", "set_b"]
     # equal sets are one class, which its smallest doc_id stands for
     classes = materialize(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.first("halves").alias("halves"),
-                                                                          F.first("ranges").alias("ranges")), "classes")
+                                                                          F.first("sketch").alias("sketch")), "classes")
     a = F.transform(F.slice("halves", 1, HALVES), lambda x, i: F.xxhash64(i, x))
     b = F.transform(F.slice("halves", HALVES + 1, HALVES), lambda x, i: F.xxhash64(i, x))
     keys = (classes.select("first", F.explode(a).alias("a"), b.alias("b")).select("first", "a", F.explode("b").alias("b"))
             .select(F.xxhash64("a", "b").alias("key"), F.col("first").alias("doc_id")))
-    sizes = classes.select(F.col("first").alias("doc_id"), "n_shingles", "ranges")
-    groups = _components(keys, sizes, docs, shingle_words, percent)
+    sketches = classes.select(F.col("first").alias("doc_id"), F.col("n_shingles").alias("n"), "sketch")
+    groups = _components(keys, sketches, docs, shingle_words, percent)
     named = classes.join(groups, classes["first"] == groups["node"], "left").select(*same, F.coalesce("component", "first").alias("component"))
     out = signed.select("doc_id", *same).join(named, same, "left")
     component = F.coalesce("component", "doc_id")

@@ -135,6 +135,22 @@ def test_rare_shingles_meet_in_all_similar_pairs(spark):
     assert all(any(held[i][k] for k in held[i].keys() & held[j].keys()) for i, j in pairs)
 
 
+def test_texts_that_differ_too_much_are_not_compared(spark, monkeypatch):
+    """Texts with two thirds in common share tables; their sketches tell that they are not similar."""
+    compared, similar = [], near_dedup._similar
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_similar", counted)
+    common = " ".join(f"p{i}" for i in range(1000))
+    texts = [f"{common} " + " ".join(f"q{i}x{j}" for j in range(500)) for i in range(30)]
+    got = rows_by_id(near_dedup.near_duplicates_frame(frame(spark, texts + [texts[7] + " more"])), "component_id")
+    assert got == {i: (min(i, 7) if i == 30 else i,) for i in range(31)}
+    assert 1 <= sum(compared) <= 3
+
+
 def test_shingle_counts_take_little_memory(spark):
     words = F.transform(F.sequence(F.lit(0), F.lit(300_000)), lambda x: F.concat(F.lit("w"), x.cast("string")))
     texts = spark.range(2).select(F.concat_ws(" ", words).alias("text"))
