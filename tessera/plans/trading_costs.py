bond_illiquidity: order a bond's trades of a month in one pass

Symptom: bond_illiquidity wrote 569 MB and read 806 MB of shuffle data for 0.06 GB of input.
Evidence: the last prices of earlier days were joined back to the trades, so reversals were matched twice and the cleaned trades were shuffled twice.
Fix: the two previous prices come from one window over the trades of a bond and month, without a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1425 -> 637 s, shuffle 5.99 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 944 -> 1012 MB; at 6 GB of input CPU 6903 -> 2052 s, shuffle 38.32 -> 16.73 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.51 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 954 -> 606 MB; with hot keys, at 1 GB of input CPU 1305 -> 502 s, shuffle 5.68 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 943 -> 1011 MB.

@@ -1,8 +1,7 @@
 """What trading costs: spreads paid on stock trades and the price bounce of corporate bonds.
 
 Neither job windows a busy symbol or bond as a whole.  Trades meet quotes in
-five-minute slices, and bond trades are ordered day by day, with the last two
-prices of earlier days carried over.
+five-minute slices, and bond trades are ordered month by month.
 """
 
 from __future__ import annotations
@@ -72,22 +71,11 @@ FROM c WHERE later IS NOT NULL GROUP BY symbol, date
 def with_two_previous(trades: DataFrame) -> DataFrame:
     """Attach the log prices of a bond's two previous trades of the same month, ``_p1`` and ``_p2``.
 
-    Each window holds one day of a bond.  As every day in it has a trade, the
-    two days before supply what the first two trades of a day lack.
+    Trades without a bond or a date have no place in the order and are left out.
     """
-    order = F.struct("trd_exctn_dt", "exctn_time", "msg_id")
-    day = Window.partitionBy("bond_id", "month", "trd_exctn_dt").orderBy("exctn_time", "msg_id")
-    t = trades.withColumns({"_n": F.row_number().over(day), "_p1": F.lag("logp").over(day), "_p2": F.lag("logp", 2).over(day)})
-    days = Window.partitionBy("bond_id", "month").orderBy("trd_exctn_dt")
-    ends = t.groupBy("bond_id", "month", "trd_exctn_dt").agg(F.max_by(F.struct("logp", "_p1"), order).alias("_end"))
-    before = ends.withColumn("_b", F.lag("_end").over(days)).select(
-        "bond_id", "month", "trd_exctn_dt", F.col("_b.logp").alias("_b1"),
-        F.coalesce(F.col("_b._p1"), F.lag("_end", 2).over(days)["logp"]).alias("_b2"))
-    first, second = F.col("_n") == 1, F.col("_n") == 2
-    return (t.join(before, ["bond_id", "month", "trd_exctn_dt"])
-            .withColumns({"_p1": F.when(first, F.col("_b1")).otherwise(F.col("_p1")),
-                          "_p2": F.when(first, F.col("_b2")).when(second, F.col("_b1")).otherwise(F.col("_p2"))})
-            .drop("_n", "_b1", "_b2"))
+    order = Window.partitionBy("bond_id", "month").orderBy("trd_exctn_dt", "exctn_time", "msg_id")
+    return (trades.dropna(subset=["bond_id", "month", "trd_exctn_dt"])
+            .withColumns({"_p1": F.lag("logp").over(order), "_p2": F.lag("logp", 2).over(order)}))
 
 
 def bond_illiquidity_frame(clean: DataFrame, min_pairs: int = 10) -> DataFrame:

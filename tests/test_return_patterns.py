@@ -62,6 +62,23 @@ def test_two_previous_prices_cross_days_but_not_months(spark):
     assert got == {0: (None, None), 1: (0, None), 2: (1, 0), 3: (2, 1), 4: (None, None), 5: (4, None), 6: (5, 4), 7: (6, 5)}
 
 
+def _bouncing_trades(spark, bond, day, n=14):
+    rows = [(bond, day, f"10:{i:02d}:00", i, 100.0 + i % 2) for i in range(n)]
+    return spark.createDataFrame(rows, "bond_id bigint, trd_exctn_dt date, exctn_time string, msg_id bigint, price double")
+
+
+def test_illiquidity_reads_the_trades_once(spark):
+    trades = _bouncing_trades(spark, 7, dt.date(2020, 1, 2))
+    plan = tc.bond_illiquidity_frame(trades)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("LogicalRDD") == 1
+
+
+def test_illiquidity_leaves_out_trades_without_bond_or_date(spark):
+    day = dt.date(2020, 1, 2)
+    trades = _bouncing_trades(spark, 7, day).union(_bouncing_trades(spark, 7, None)).union(_bouncing_trades(spark, None, day))
+    assert [(r.bond_id, r.month, r.n_pairs) for r in tc.bond_illiquidity_frame(trades).collect()] == [(7, dt.date(2020, 1, 1), 12)]
+
+
 def test_spread_splits_into_kept_part_and_impact(spark):
     at = lambda minute: dt.datetime(2024, 1, 2, 10, minute, tzinfo=dt.timezone.utc)
     trades = spark.createDataFrame([(2, "A", 1, at(1), 101.0, 10), (4, "A", 1, at(30), 99.0, 0)],
