bond_trade_cleaning: move reports without copies of their match fields

Symptom: bond_trade_cleaning wrote and read 549 MB of shuffle data for 0.06 GB of input.
Evidence: to pair reversals, reports were shuffled with a second copy of their seven match fields and sorted twice; reports of ineligible bonds, which are only counted, moved with all their fields.
Fix: one window over the match fields themselves pairs reversals, and reports of ineligible bonds keep only their id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1438 -> 1024 s, shuffle 5.81 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.92 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 977 -> 1143 MB; at 6 GB of input CPU 7036 -> 4842 s, shuffle 36.46 -> 26.38 GB, spill 0.00 -> 0.00 GB, read 11.27 -> 12.57 GB, longest task 46 -> 48 s, peak JVM execution memory of a task 988 -> 975 MB; with hot keys, at 1 GB of input CPU 1374 -> 1013 s, shuffle 5.65 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.74 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 976 -> 1177 MB.

@@ -165,27 +165,23 @@ def mark_reversals(df: DataFrame, alive: Column, flag: str = "_rm_rev") -> DataF
 
     Within a group of equal match fields (none null or NaN), the k-th R by
     msg_id removes the k-th T/W candidate by msg_id; every live R goes,
-    matched or not.  Rows that cannot match are spread by their own msg_id
-    so that null match fields never gather in one partition.  One exchange
-    (on the match fields) serves both windows.
+    matched or not.  A group lists its n reversals first, so the candidates
+    to remove are those among its first 2n reports.  Reports that cannot match
+    stand alone under their own msg_id, so that null match fields never
+    gather in one partition.
     """
     full = F.lit(True)
     for c in REVERSAL_MATCH_FIELDS:
         full = full & F.col(c).isNotNull()
     full = full & ~F.isnan("rptd_pr")
-    part = alive & F.col("trc_st").isin("T", "W", "R") & full
+    can_match = F.coalesce(alive & F.col("trc_st").isin("T", "W", "R") & full, F.lit(False))
     is_r = F.col("trc_st") == "R"
-    d = df.withColumns({"_part": part, "_isr": is_r, "_live": alive})
-    d = d.withColumns({
-        "_k1": F.when(F.col("_part"), F.struct(*REVERSAL_MATCH_FIELDS)),
-        "_k2": F.when(~F.col("_part"), F.col("msg_id")),
-    })
-    grp = Window.partitionBy("_k1", "_k2")
-    rn = F.row_number().over(Window.partitionBy("_k1", "_k2", "_isr").orderBy("msg_id"))
-    n_r = F.sum(F.when(F.col("_isr"), 1).otherwise(0)).over(grp)
-    d = d.withColumns({"_rn": rn, "_nr": n_r})
-    removed = (F.col("_live") & F.col("_isr")) | (F.col("_part") & ~F.col("_isr") & (F.col("_rn") <= F.col("_nr")))
-    return d.withColumn(flag, removed).drop("_k1", "_k2", "_isr", "_part", "_live", "_rn", "_nr")
+    d = df.withColumn("_alone", F.when(~can_match, F.col("msg_id")))
+    group = Window.partitionBy(*REVERSAL_MATCH_FIELDS, "_alone").orderBy(is_r.desc(), "msg_id")
+    d = d.withColumns({"_rn": F.row_number().over(group),
+                       "_nr": F.count(F.when(is_r, 1)).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
+    reversed_ = F.col("_alone").isNull() & ~is_r & (F.col("_rn") <= 2 * F.col("_nr"))
+    return d.withColumn(flag, (alive & is_r) | reversed_).drop("_alone", "_rn", "_nr")
 
 
 def mark_interdealer_buys(df: DataFrame, alive: Column, flag: str = "_rm_id") -> DataFrame:
@@ -275,12 +271,13 @@ def tag_trade_reports(raw: DataFrame, universe: DataFrame) -> DataFrame:
 
     Rules in order: ineligible bond, cancellation/correction, reversal,
     inter-dealer buy side.  The universe is a per-bond dimension; the join is
-    planned as a broadcast when adaptive execution measures it small.
+    planned as a broadcast when it is measured small.  Reports of ineligible
+    bonds only count, so they keep their msg_id and no other field.
     """
-    d = one_per_report(raw.select(*CLEANING_INPUT_COLUMNS))
     elig = universe.select("bond_id").distinct().withColumn("_elig", F.lit(True))
-    d = d.join(elig, "bond_id", "left").withColumn("_elig", F.coalesce("_elig", F.lit(False)))
-    d = mark_cancels_corrections(d, F.col("_elig"), pointers=correction_pointers(raw, universe))
+    d = raw.select(*CLEANING_INPUT_COLUMNS).join(elig, "bond_id", "left").withColumn("_elig", F.coalesce("_elig", F.lit(False)))
+    d = d.withColumns({c: F.when(F.col("_elig"), F.col(c)) for c in CLEANING_INPUT_COLUMNS if c != "msg_id"})
+    d = mark_cancels_corrections(one_per_report(d), F.col("_elig"), pointers=correction_pointers(raw, universe))
     alive = F.col("_elig") & ~F.col("_rm_cc")
     d = mark_reversals(d, alive)
     alive = alive & ~F.col("_rm_rev")

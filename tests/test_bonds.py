@@ -55,6 +55,35 @@ def test_two_identical_trades_one_reversal(spark):
     assert left == [2]
 
 
+def test_reversals_with_missing_fields(spark):
+    rows = [(1, "T", None), (2, "R", None), (3, "T", float("nan")), (4, "R", float("nan")), (5, "T", 99.0), (6, "W", 99.0), (7, "T", 99.0),
+            (8, "R", 99.0), (9, "R", 99.0), (10, None, 99.0), (11, "R", 98.0)]
+    raw = _trades(spark, [dict(msg_id=i, trc_st=status, rptd_pr=price, trd_exctn_dt=dt.date(2020, 1, 2)) for i, status, price in rows])
+    got = {r.msg_id: r._rm_rev for r in bonds.mark_reversals(raw, F.lit(True)).collect()}
+    # a missing price matches nothing, and of a report without a status it is not known whether it is a reversal
+    assert got == {1: False, 2: True, 3: False, 4: True, 5: True, 6: True, 7: False, 8: True, 9: True, 10: None, 11: True}
+
+
+def test_reversals_shuffle_and_sort_the_reports_once(spark):
+    raw = _trades(spark, [dict(msg_id=1, trc_st="T", trd_exctn_dt=dt.date(2020, 1, 2))])
+    plan = bonds.mark_reversals(raw, F.lit(True))._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange "), plan.count("Sort ")) == (1, 1)
+
+
+def test_tagged_reports_of_ineligible_bonds_only_count(spark):
+    day = dt.date(2020, 1, 2)
+    raw = _trades(spark, [
+        dict(msg_id=1, trc_st="T", trd_exctn_dt=day),
+        dict(msg_id=2, trc_st="T", trd_exctn_dt=day, bond_id=2),
+        dict(msg_id=2, trc_st="T", trd_exctn_dt=day, bond_id=2),   # repeated delivery
+        dict(msg_id=3, trc_st="C", orig_msg_id=1, trd_exctn_dt=day, bond_id=2),
+        dict(msg_id=4, trc_st="T", trd_exctn_dt=day, bond_id=None),
+    ])
+    tagged = bonds.tag_trade_reports(raw, spark.createDataFrame([(1,)], "bond_id bigint")).collect()
+    assert sorted((r.msg_id, r.removed_by, r.cusip) for r in tagged) == [
+        (1, None, "X"), (2, "ineligible", None), (3, "ineligible", None), (4, "ineligible", None)]
+
+
 def test_correction_chains(spark):
     day = dt.date(2020, 1, 2)
     raw = _trades(spark, [
