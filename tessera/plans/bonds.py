named_dataset_publish: drop reports that cannot survive before moving them

Symptom: named_dataset_publish wrote and read 299 MB of shuffle data for 0.06 GB of input.
Evidence: every report was shuffled twice, though only surviving trades are published; of 4.4 million reports 2.5 million can survive by their own fields.
Fix: cleaned trades are made without ineligible bonds, cancellations and inter-dealer buys from the start; reports that a correction replaces go before reversals are paired. Jobs that count removed reports still keep them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1052 -> 551 s, shuffle 4.88 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.80 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 977 -> 1045 MB; at 6 GB of input CPU 4811 -> 2398 s, shuffle 30.15 -> 13.54 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 5.14 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 988 -> 640 MB; with hot keys, at 1 GB of input CPU 948 -> 507 s, shuffle 4.81 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.77 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 976 -> 1045 MB.

@@ -266,25 +266,37 @@ CLEAN_COLUMNS = ("msg_id", "bond_id", "cusip", "trd_exctn_dt", "exctn_time", "tr
                  "rpt_side_cd", "cntra_mp_id", "year", "month")
 
 
-def tag_trade_reports(raw: DataFrame, universe: DataFrame) -> DataFrame:
+def tag_trade_reports(raw: DataFrame, universe: DataFrame, keep_removed: bool = True) -> DataFrame:
     """One row per report id with ``removed_by``: the rule that removed it, or null.
 
     Rules in order: ineligible bond, cancellation/correction, reversal,
     inter-dealer buy side.  The universe is a per-bond dimension; the join is
     planned as a broadcast when it is measured small.  Reports of ineligible
     bonds only count, so they keep their msg_id and no other field.
+
+    Without ``keep_removed`` only surviving reports come back, and the others
+    are dropped as early as they are known.  Inter-dealer buys can go before
+    reversals are paired, as a reversal of such a buy matches nothing else.
     """
     elig = universe.select("bond_id").distinct().withColumn("_elig", F.lit(True))
     d = raw.select(*CLEANING_INPUT_COLUMNS).join(elig, "bond_id", "left").withColumn("_elig", F.coalesce("_elig", F.lit(False)))
-    d = d.withColumns({c: F.when(F.col("_elig"), F.col(c)) for c in CLEANING_INPUT_COLUMNS if c != "msg_id"})
+    without = lambda df, removed: df.where(~F.coalesce(removed, F.lit(False)))
+    if keep_removed:
+        d = d.withColumns({c: F.when(F.col("_elig"), F.col(c)) for c in CLEANING_INPUT_COLUMNS if c != "msg_id"})
+    else:
+        is_cancel = F.col("trc_st") == "C"
+        d = without(mark_interdealer_buys(d.where("_elig"), ~is_cancel), is_cancel | F.col("_rm_id")).drop("_rm_id")
     d = mark_cancels_corrections(one_per_report(d), F.col("_elig"), pointers=correction_pointers(raw, universe))
+    if not keep_removed:
+        d = without(d, F.col("_rm_cc"))
     alive = F.col("_elig") & ~F.col("_rm_cc")
     d = mark_reversals(d, alive)
     alive = alive & ~F.col("_rm_rev")
     d = mark_interdealer_buys(d, alive)
     removed_by = (F.when(~F.col("_elig"), "ineligible").when(F.col("_rm_cc"), "cancel_correction")
                   .when(F.col("_rm_rev"), "reversal").when(F.col("_rm_id"), "interdealer"))
-    return d.withColumn("removed_by", removed_by).drop("_elig", "_rm_cc", "_rm_rev", "_rm_id")
+    d = d.withColumn("removed_by", removed_by).drop("_elig", "_rm_cc", "_rm_rev", "_rm_id")
+    return d if keep_removed else d.where(F.col("removed_by").isNull())
 
 
 def clean_columns(tagged: DataFrame) -> DataFrame:
@@ -297,7 +309,7 @@ def clean_columns(tagged: DataFrame) -> DataFrame:
 
 def clean_bond_trades_frame(raw: DataFrame, issues: DataFrame) -> DataFrame:
     """Surviving trades of eligible bonds (lazy, no writes)."""
-    return clean_columns(tag_trade_reports(raw, bond_universe_frame(issues)))
+    return clean_columns(tag_trade_reports(raw, bond_universe_frame(issues), keep_removed=False))
 
 
 def run_bond_cleaning(spark: SparkSession, raw_path: str, issues_path: str, out_path: str,

@@ -100,6 +100,35 @@ def test_correction_chains(spark):
     assert left == [3, 21]
 
 
+def test_dropping_removed_reports_early_leaves_the_same_trades(spark):
+    day = dt.date(2020, 1, 2)
+    buy = dict(trd_exctn_dt=day, cntra_mp_id="D", rpt_side_cd="B")
+    rows = [
+        dict(msg_id=1, trc_st="T", trd_exctn_dt=day), dict(msg_id=2, trc_st="T", trd_exctn_dt=day), dict(msg_id=3, trc_st="R", trd_exctn_dt=day),
+        dict(buy, msg_id=4, trc_st="T"), dict(buy, msg_id=5, trc_st="R"),
+        dict(msg_id=6, trc_st="T", trd_exctn_dt=day, rptd_pr=98.0), dict(buy, msg_id=7, trc_st="W", orig_msg_id=6),      # an inter-dealer buy that corrects
+        dict(msg_id=8, trc_st="R", trd_exctn_dt=day, rptd_pr=97.0), dict(msg_id=9, trc_st="C", trd_exctn_dt=day, orig_msg_id=8),
+        dict(msg_id=10, trc_st="T", trd_exctn_dt=day, rptd_pr=97.0),                                                       # its reversal is cancelled
+        dict(msg_id=11, trc_st="T", trd_exctn_dt=day, bond_id=2), dict(msg_id=12, trc_st="T", trd_exctn_dt=day, bond_id=None),
+        dict(msg_id=13, trc_st=None, trd_exctn_dt=day), dict(buy, msg_id=14, trc_st=None), dict(msg_id=15, trc_st="T", trd_exctn_dt=day, cntra_mp_id=None, rpt_side_cd="B"),
+        dict(msg_id=16, trc_st="T", trd_exctn_dt=day, bond_id=1), dict(msg_id=17, trc_st="C", trd_exctn_dt=day, orig_msg_id=16, bond_id=2),  # not of an eligible bond
+    ]
+    raw, universe = _trades(spark, rows + rows[:4]), spark.createDataFrame([(1,)], "bond_id bigint")
+    tagged = bonds.tag_trade_reports(raw, universe)
+    early = bonds.tag_trade_reports(raw, universe, keep_removed=False)
+    key = lambda r: r.msg_id
+    left = sorted(early.select(tagged.columns).collect(), key=key)
+    assert left == sorted(tagged.where("removed_by is null").collect(), key=key)
+    assert [r.msg_id for r in left] == [2, 10, 13, 14, 15, 16]
+
+
+def test_cleaning_shuffles_only_reports_that_can_survive(spark, small):
+    read = lambda name: spark.read.parquet(f"{small}/{name}.parquet")
+    plan = bonds.clean_bond_trades_frame(read("bond_trades"), read("bond_issues"))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("RepartitionByExpression"):]
+    assert "cntra_mp_id" in below[below.index("Filter"):].split("\n")[0]
+
+
 def test_par_bond_yields_coupon(spark):
     df = spark.createDataFrame([(100.0, 5.0, 2, 10), (100.0, 3.0, 1, 7), (95.0, 0.0, 2, 4)],
                                "p double, c double, f int, n int")
